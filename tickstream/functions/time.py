@@ -54,4 +54,4 @@ def parse_utc_instant(text: Column | str) -> Column:
 def parse_iso_date(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DD`` text as a DATE; NULL when it is not one."""
     t = _col(text)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))

@@ -28,9 +28,9 @@ def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quote_responses")
 
 
-def bar_messages(bars: DataFrame) -> DataFrame:
+def bar_messages(bars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bars as producer messages on the price topic, keyed by their response id."""
-    return P.messages(bars, TOPIC_PRICES, list(BAR.fieldNames()), F.col("response_id"))
+    return P.messages(bars, TOPIC_PRICES, list(BAR.fieldNames()), F.col("response_id"), keep)
 
 
 def run_quote_ingest(spark: SparkSession, landed: DataFrame, out_dir: str) -> DataFrame:

@@ -25,10 +25,12 @@ from tickstream.schemas import PUBLISHED_TOPIC_LOG
 DEFAULT_PARTITIONS = 4
 
 
-def messages(records: DataFrame, topic: str, fields: list[str], record_key: Column) -> DataFrame:
-    """One message per record: ``topic``, ``record_key`` and the JSON ``value`` bytes."""
+def messages(records: DataFrame, topic: str, fields: list[str], record_key: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One message per record: ``topic``, ``record_key``, the JSON ``value`` bytes and any ``keep`` columns."""
     value = encode(F.struct(*[F.col(f) for f in fields]))
-    return records.select(F.lit(topic).alias("topic"), record_key.cast("string").alias("record_key"), value.alias("value"))
+    return records.select(
+        F.lit(topic).alias("topic"), record_key.cast("string").alias("record_key"), value.alias("value"), *keep
+    )
 
 
 def kafka_options(bootstrap_servers: str, **extra: str) -> dict[str, str]:
