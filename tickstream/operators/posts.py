@@ -119,7 +119,6 @@ def ticker_mentions(listings: DataFrame) -> DataFrame:
     )
     return (
         posts.select(epoch_seconds_date("created_utc").alias("day"), F.explode("symbols").alias("symbol"))
-        .where(F.col("day").isNotNull())
         .groupBy("symbol", "day")
         .agg(F.count("*").alias("posts"))
     )
