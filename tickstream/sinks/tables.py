@@ -55,26 +55,26 @@ def write_rejects(rejects: DataFrame, rejects_dir: str) -> None:
 
 
 class KeyedTable:
-    """Last-write-wins table keyed by ``key``; ``order`` decides which write is last."""
+    """Last-write-wins table keyed by ``key`` (one column or several); ``order`` decides which write is last."""
 
-    def __init__(self, path: str, key: str, order: list[str], columns: list[str]):
+    def __init__(self, path: str, key: str | list[str], order: list[str], columns: list[str]):
         self.path = path
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
         self.columns = columns
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        value_cols = [c for c in self.columns if c != self.key]
+        value_cols = [c for c in rows.columns if c not in self.keys]
         order: Column = F.struct(*[F.col(c) for c in self.order])
         winner = F.max_by(F.struct(*[F.col(c) for c in value_cols]), order)
-        return rows.groupBy(self.key).agg(winner.alias("_w")).select(self.key, *[F.col(f"_w.{c}") for c in value_cols])
+        return rows.groupBy(*self.keys).agg(winner.alias("_w")).select(*self.keys, *[F.col(f"_w.{c}") for c in value_cols])
 
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
         """Reduce a batch to one row per key and write it as changelog epoch ``epoch_id``."""
         write_epoch(self._reduce(batch.select(*self.columns)), os.path.join(self.path, "changelog"), epoch_id)
 
-    def read(self, spark: SparkSession, schema) -> DataFrame:
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The current table: every changelog epoch reduced by the last-write rule."""
-        log_dir = os.path.join(self.path, "changelog")
-        rows = spark.read.schema(schema).parquet(log_dir).select(*self.columns)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        rows = reader.parquet(os.path.join(self.path, "changelog")).select(*self.columns)
         return self._reduce(rows)
