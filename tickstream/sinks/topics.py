@@ -15,6 +15,8 @@ back to the landed input. A failed write raises, failing the job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,27 +53,37 @@ def publish_kafka(msgs: DataFrame, bootstrap_servers: str, **extra: str) -> None
     out.write.format("kafka").options(**kafka_options(bootstrap_servers, **extra)).save()
 
 
-def _next_offsets(spark: SparkSession, log_dir: str, topics: list[str]) -> dict[tuple[str, int], int]:
+def _next_offsets(
+    spark: SparkSession, log_dir: str, topics: list[str], before_epoch: int | None = None
+) -> dict[tuple[str, int], int]:
     """Next free offset per (topic, partition) of an existing log (one row per partition)."""
     try:
         existing = spark.read.parquet(log_dir)
     except AnalysisException:
         return {}
     existing = existing.where(F.col("topic").isin(*topics))
+    if before_epoch is not None:
+        existing = existing.where(F.col("epoch") < before_epoch)
     rows = existing.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect()
     return {(r.topic, r.partition): r.last + 1 for r in rows}
 
 
-def publish_to_log(msgs: DataFrame, log_dir: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+def publish_to_log(
+    msgs: DataFrame, log_dir: str, partitions: int = DEFAULT_PARTITIONS, epoch_id: int | None = None
+) -> None:
     """Append messages to a topic log folder partitioned by topic.
 
     Rows are spread round-robin over ``partitions`` tasks; task ``i`` writes topic
     partition ``i``, numbering its messages densely after the partition's last
     offset. The next offsets are one small aggregate per topic partition.
+
+    With ``epoch_id`` (a streaming micro-batch), the messages go to their own
+    ``epoch=<n>`` folder, replaced when the batch is replayed, and offsets follow
+    those of earlier epochs only, so a replay publishes each message exactly once.
     """
     spark = msgs.sparkSession
     topics = [r.topic for r in msgs.select("topic").distinct().collect()]
-    base = _next_offsets(spark, log_dir, topics)
+    base = _next_offsets(spark, log_dir, topics, epoch_id)
     base_map = F.create_map(
         *[x for (t, p), o in base.items() for x in (F.lit(f"{t}/{p}"), F.lit(o))]
     ) if base else None
@@ -93,7 +105,10 @@ def publish_to_log(msgs: DataFrame, log_dir: str, partitions: int = DEFAULT_PART
             "headers"
         ),
     )
-    out.write.mode("append").partitionBy("topic").parquet(log_dir)
+    if epoch_id is None:
+        out.write.mode("append").partitionBy("topic").parquet(log_dir)
+    else:
+        out.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
