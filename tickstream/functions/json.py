@@ -9,7 +9,7 @@ Everything stays inside the JVM; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -106,6 +106,34 @@ def object_fields(v: Column | str) -> Column:
     return F.when(is_object(v), F.array_sort(F.array_distinct(keys)))
 
 
+def typed(v: Column, k: Column, kind_name: str) -> Column:
+    """Typed value of VARIANT ``v`` whose JSON type name is ``k`` (see :func:`kind`)."""
+    if kind_name == "string":
+        return F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
+    if kind_name == "number":
+        numeric = k.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(v, "$", "double"))
+    if kind_name == "integer":
+        return F.when(_is_integer_kind(k), F.try_variant_get(v, "$", "bigint"))
+    raise ValueError(f"unknown JSON kind {kind_name!r}")
+
+
+def with_fields(df: DataFrame, doc: str, specs: list[tuple[str, tuple[str, ...], str]], keep: list[str]) -> DataFrame:
+    """Project ``keep`` plus one strictly typed column per ``(name, keys, kind)`` read from VARIANT column ``doc``.
+
+    Field lookup, JSON type name and typed value are computed in successive
+    projections, so each runs once per row even though the typed value needs
+    both the field and its type name several times.
+    """
+    stage1 = df.select(*keep, *[field(doc, *keys).alias(f"_v_{name}") for name, keys, _ in specs])
+    stage2 = stage1.select(
+        *keep, *[c for name, _, _ in specs for c in (F.col(f"_v_{name}"), kind(f"_v_{name}").alias(f"_k_{name}"))]
+    )
+    return stage2.select(
+        *keep, *[typed(F.col(f"_v_{name}"), F.col(f"_k_{name}"), kind_name).alias(name) for name, _, kind_name in specs]
+    )
+
+
 def encode(record: Column) -> Column:
     """Encode a struct as UTF-8 JSON bytes with every field written, nulls included."""
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstream.functions.frames import computed_once
 from tickstream.functions.text import is_blank, normalize_space_case, paren_symbols, word_tokens
 from tickstream.functions.time import parse_utc_instant, seconds_between, utc_date, utc_month
 
@@ -88,34 +89,38 @@ def near_duplicates(headlines: DataFrame, threshold: float = 0.8, min_tokens: in
         .withColumn("n", F.size("tokens"))
         .where(F.col("n") >= min_tokens)
     )
-    exploded = heads.select("headline", "n", F.explode("tokens").alias("token"))
+    exploded = heads.select("headline", "n", "tokens", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count("*").alias("df"))
     ranked = exploded.join(freq, "token").withColumn(
         "rk", F.row_number().over(Window.partitionBy("headline").orderBy("df", "token"))
     )
     prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
-    prefix = ranked.where(F.col("rk") <= prefix_len).select("headline", "n", "token")
+    prefix = ranked.where(F.col("rk") <= prefix_len).select("headline", "n", "tokens", "token", "rk")
     a, b = prefix.alias("a"), prefix.alias("b")
-    cands = (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.headline") < F.col("b.headline")))
-        .where(
-            (F.col("a.n") >= F.lit(threshold) * F.col("b.n")) & (F.col("b.n") >= F.lit(threshold) * F.col("a.n"))
-        )
-        .select(F.col("a.headline").alias("headline_a"), F.col("b.headline").alias("headline_b"))
-        .distinct()
-    )
-    sets = heads.select("headline", "tokens")
-    sa = sets.select(F.col("headline").alias("headline_a"), F.col("tokens").alias("ta"))
-    sb = sets.select(F.col("headline").alias("headline_b"), F.col("tokens").alias("tb"))
-    inter = F.size(F.array_intersect("ta", "tb"))
-    union = F.size(F.array_union("ta", "tb"))
-    return (
-        cands.join(sa, "headline_a")
-        .join(sb, "headline_b")
-        .withColumn("jaccard", inter / union)
-        .where(F.col("jaccard") >= threshold)
-        .select("headline_a", "headline_b", "jaccard")
+    na, nb = F.col("a.n"), F.col("b.n")
+    # Jaccard >= t holds exactly when the overlap reaches ceil(t / (1 + t) * (|a| + |b|)).
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (na + nb) - F.lit(1e-9))
+    # Positional filter: after a shared token at ranks (i, j), at most min(|a| - i, |b| - j) more can be
+    # shared. This bound holds at a pair's first shared token, so a pair that can reach the
+    # overlap always keeps that match; later matches it drops are duplicates anyway.
+    reachable = F.lit(1) + F.least(na - F.col("a.rk"), nb - F.col("b.rk")) >= needed
+    candidates = a.join(
+        b,
+        (F.col("a.token") == F.col("b.token"))
+        & (F.col("a.headline") < F.col("b.headline"))
+        & (na >= F.lit(threshold) * nb)
+        & (nb >= F.lit(threshold) * na)
+        & reachable,
+    ).select(
+        F.col("a.headline").alias("headline_a"),
+        F.col("b.headline").alias("headline_b"),
+        F.size(F.array_intersect("a.tokens", "b.tokens")).alias("overlap"),
+        (na + nb).alias("total"),
+        needed.alias("needed"),
     )
+    verified = computed_once(candidates).where(F.col("overlap") >= F.col("needed"))
+    jaccard = F.col("overlap") / (F.col("total") - F.col("overlap"))
+    return verified.select("headline_a", "headline_b", jaccard.alias("jaccard")).distinct()
 
 
 def latency(headlines: DataFrame) -> DataFrame:

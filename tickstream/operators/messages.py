@@ -11,10 +11,13 @@ raw value, so the shuffle that removes copies carries decoded fields, not JSON.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions import json as J
+from tickstream.functions.frames import computed_once
 from tickstream.functions.time import seconds_between
 from tickstream.schemas import TOPIC_NEWS, TOPIC_POSTS, TOPIC_PRICES
 
@@ -31,73 +34,94 @@ def distinct_messages(df: DataFrame, key=MESSAGE_KEY) -> DataFrame:
 
 
 def message_doc(value: Column | str = "value") -> Column:
-    """The value parsed as UTF-8 JSON when it is an object; NULL otherwise."""
+    """The value parsed as UTF-8 JSON when it is an object; NULL otherwise (for single use)."""
     doc = J.parse_bytes(value)
     return F.when(J.is_object(doc), doc)
 
 
-def price_columns(doc: Column, fallback_close: bool = True) -> list[Column]:
-    """symbol and 32-bit price; ``price`` else ``close`` when ``fallback_close``."""
-    price = J.number_field(doc, "price")
-    if fallback_close:
-        price = F.coalesce(price, J.number_field(doc, "close"))
-    return [J.string_field(doc, "symbol").alias("symbol"), price.cast("float").alias("price")]
+@dataclass(frozen=True)
+class Decoder:
+    """Typed fields to read from a message object, and the columns made from them."""
+
+    specs: tuple[tuple[str, tuple[str, ...], str], ...]
+    outputs: tuple[Column, ...]
 
 
-def bar_columns(doc: Column) -> list[Column]:
-    return [
-        J.string_field(doc, "symbol").alias("symbol"),
-        J.string_field(doc, "date").alias("date"),
-        *[J.number_field(doc, f).alias(f) for f in ("open", "high", "low", "close")],
-        J.integer_field(doc, "volume").alias("volume"),
-    ]
+def _spec(name: str, kind: str) -> tuple[str, tuple[str, ...], str]:
+    return (name, (name,), kind)
 
 
-def headline_columns(doc: Column) -> list[Column]:
-    headline = F.coalesce(J.string_field(doc, "headline"), J.string_field(doc, "title"))
-    return [
-        headline.alias("headline"),
-        J.string_field(doc, "source").alias("source"),
-        J.string_field(doc, "published_at").alias("published_at"),
-    ]
+def price_decoder(fallback_close: bool = True) -> Decoder:
+    """symbol and 32-bit price; ``price``, else ``close`` when ``fallback_close``."""
+    specs = (_spec("symbol", "string"), _spec("price", "number")) + ((_spec("close", "number"),) if fallback_close else ())
+    price = F.coalesce(F.col("price"), F.col("close")) if fallback_close else F.col("price")
+    return Decoder(specs, (F.col("symbol"), price.cast("float").alias("price")))
 
 
-def post_columns(doc: Column) -> list[Column]:
-    return [
-        J.string_field(doc, "subreddit").alias("subreddit"),
-        J.string_field(doc, "title").alias("title"),
-        J.integer_field(doc, "score").alias("score"),
-        J.string_field(doc, "url").alias("url"),
-        J.number_field(doc, "created_utc").alias("created_utc"),
-    ]
+BAR_FIELDS = ("symbol", "date", "open", "high", "low", "close", "volume")
+POST_FIELDS = ("subreddit", "title", "score", "url", "created_utc")
 
 
-def decode(messages: DataFrame, columns, keep=("partition", "offset", "timestamp")) -> DataFrame:
-    """Project envelope columns ``keep`` plus the decoded ``columns(doc)``."""
-    doc = message_doc(F.col("value"))
-    return messages.select(*keep, *columns(doc))
+def bar_decoder() -> Decoder:
+    """The producer's full daily bar."""
+    specs = (
+        (_spec("symbol", "string"), _spec("date", "string"))
+        + tuple(_spec(f, "number") for f in ("open", "high", "low", "close"))
+        + (_spec("volume", "integer"),)
+    )
+    return Decoder(specs, tuple(F.col(f) for f in BAR_FIELDS))
+
+
+def headline_decoder() -> Decoder:
+    """Headline (the consumer's ``headline``, else the producer's ``title``), source, publish time."""
+    specs = (
+        _spec("headline", "string"), _spec("title", "string"), _spec("source", "string"), _spec("published_at", "string")
+    )
+    outputs = (F.coalesce(F.col("headline"), F.col("title")).alias("headline"), F.col("source"), F.col("published_at"))
+    return Decoder(specs, outputs)
+
+
+def post_decoder() -> Decoder:
+    specs = (
+        _spec("subreddit", "string"), _spec("title", "string"), _spec("score", "integer"), _spec("url", "string"),
+        _spec("created_utc", "number"),
+    )
+    return Decoder(specs, tuple(F.col(f) for f in POST_FIELDS))
+
+
+def decode(messages: DataFrame, decoder: Decoder, keep=("partition", "offset", "timestamp")) -> DataFrame:
+    """Project envelope columns ``keep`` plus the decoder's columns.
+
+    The value is parsed once, checked to be an object once, and each field is
+    read once, each step in its own projection.
+    """
+    keep = list(keep)
+    raw = messages.select(*keep, J.parse_bytes("value").alias("_raw"))
+    docs = raw.select(*keep, F.when(J.is_object("_raw"), F.col("_raw")).alias("_doc"))
+    fields = J.with_fields(docs, "_doc", list(decoder.specs), keep)
+    return computed_once(fields.select(*keep, *decoder.outputs))
 
 
-def decode_topic(log: DataFrame, topic: str, columns, keep=("partition", "offset", "timestamp")) -> DataFrame:
+def decode_topic(log: DataFrame, topic: str, decoder: Decoder, keep=("partition", "offset", "timestamp")) -> DataFrame:
     """Decode every distinct message of ``topic``."""
-    decoded = decode(on_topic(log, topic), columns, keep)
+    decoded = decode(on_topic(log, topic), decoder, keep)
     return distinct_messages(decoded, ("partition", "offset"))
 
 
 def prices(log: DataFrame, fallback_close: bool = True) -> DataFrame:
-    return decode_topic(log, TOPIC_PRICES, lambda d: price_columns(d, fallback_close))
+    return decode_topic(log, TOPIC_PRICES, price_decoder(fallback_close))
 
 
 def bars(log: DataFrame) -> DataFrame:
-    return decode_topic(log, TOPIC_PRICES, bar_columns)
+    return decode_topic(log, TOPIC_PRICES, bar_decoder())
 
 
 def headlines(log: DataFrame) -> DataFrame:
-    return decode_topic(log, TOPIC_NEWS, headline_columns)
+    return decode_topic(log, TOPIC_NEWS, headline_decoder())
 
 
 def posts(log: DataFrame) -> DataFrame:
-    return decode_topic(log, TOPIC_POSTS, post_columns)
+    return decode_topic(log, TOPIC_POSTS, post_decoder())
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -106,16 +130,16 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def value_kind(value: Column | str = "value") -> Column:
+def value_kind(value: Column | str = "value", doc: Column | str | None = None) -> Column:
     """null_value, empty_value, bad_utf8, not_json, or the JSON kind object/array/scalar."""
     v = F.col(value) if isinstance(value, str) else value
-    doc = J.parse_bytes(v)
-    k = J.kind(doc)
+    d = J.parse_bytes(v) if doc is None else (F.col(doc) if isinstance(doc, str) else doc)
+    k = J.kind(d)
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.octet_length(v) == 0, F.lit("empty_value"))
         .when(~F.is_valid_utf8(v.cast("string")), F.lit("bad_utf8"))
-        .when(doc.isNull(), F.lit("not_json"))
+        .when(d.isNull(), F.lit("not_json"))
         .when(k.startswith("OBJECT"), F.lit("object"))
         .when(k.startswith("ARRAY"), F.lit("array"))
         .otherwise(F.lit("scalar"))
@@ -124,12 +148,13 @@ def value_kind(value: Column | str = "value") -> Column:
 
 def schemaless(log: DataFrame) -> DataFrame:
     """JSON kind and sorted top-level field names of every distinct message."""
-    doc = J.parse_bytes("value")
-    cls = value_kind("value")
-    kind = F.when(cls.isin("null_value"), cls).when(cls.isin("empty_value", "bad_utf8", "not_json"), F.lit("invalid"))
-    kind = kind.otherwise(cls)
-    fields = F.when(cls == "object", J.object_fields(doc))
-    return distinct_messages(log.select(*MESSAGE_KEY, kind.alias("kind"), fields.alias("fields")))
+    parsed = log.select(*MESSAGE_KEY, "value", J.parse_bytes("value").alias("_doc"))
+    classed = parsed.select(*MESSAGE_KEY, "_doc", value_kind("value", "_doc").alias("_cls"))
+    invalid = F.col("_cls").isin("empty_value", "bad_utf8", "not_json")
+    kind = F.when(invalid, F.lit("invalid")).otherwise(F.col("_cls"))
+    fields = F.when(F.col("_cls") == "object", F.array_sort(F.array_distinct(F.map_keys(
+        F.try_variant_get("_doc", "$", "map<string,variant>")))))
+    return distinct_messages(classed.select(*MESSAGE_KEY, kind.alias("kind"), fields.alias("fields")))
 
 
 INVALID_CLASSES = ("null_value", "empty_value", "bad_utf8", "not_json", "not_object", "objects")
@@ -137,9 +162,11 @@ INVALID_CLASSES = ("null_value", "empty_value", "bad_utf8", "not_json", "not_obj
 
 def classified(log: DataFrame) -> DataFrame:
     """Distinct messages with their validity class (one of ``INVALID_CLASSES``)."""
-    cls = value_kind("value")
-    cls = F.when(cls.isin("array", "scalar"), F.lit("not_object")).when(cls == "object", F.lit("objects")).otherwise(cls)
-    return distinct_messages(log.withColumn("class", cls))
+    parsed = log.withColumn("_doc", J.parse_bytes("value"))
+    cls = parsed.withColumn("_cls", value_kind("value", "_doc")).drop("_doc")
+    mapped = F.when(F.col("_cls").isin("array", "scalar"), F.lit("not_object"))
+    mapped = mapped.when(F.col("_cls") == "object", F.lit("objects")).otherwise(F.col("_cls"))
+    return distinct_messages(cls.withColumn("class", mapped).drop("_cls"))
 
 
 def invalid_report(classified_messages: DataFrame) -> DataFrame:

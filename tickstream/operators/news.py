@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import json as J
+from tickstream.functions.frames import computed_once
 
 FIRST_N = 5
 REQUIRED_KEYS = ("title", "url", "publishedAt", "source")
 
 
-def _articles(body: Column) -> tuple[Column, Column]:
-    doc = J.parse(body)
-    return doc, F.try_variant_get(doc, "$.articles", "array<variant>")
-
-
 def article_complete(a: Column) -> Column:
     """True when an element is an object with every key the producer reads."""
     ok = F.lit(True)
@@ -42,19 +38,26 @@ def _article_columns(a: Column) -> list[Column]:
     ]
 
 
+def _with_articles(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """Project ``keep`` plus ``_doc`` and ``_articles`` (NULL unless an array), each parsed once."""
+    doc = responses.select(*keep, J.parse("body").alias("_doc"))
+    return doc.select(*keep, "_doc", F.try_variant_get("_doc", "$.articles", "array<variant>").alias("_articles"))
+
+
 def classify_responses(responses: DataFrame, n: int = FIRST_N) -> DataFrame:
     """One row per response with ``_kept`` (its first ``n`` articles) and ``reason``."""
-    doc, articles = _articles(F.col("body"))
-    kept = F.slice(articles, 1, n)
+    keep = ["response_id", "requested_at", "body"]
+    arts = _with_articles(responses, keep)
+    kept = arts.select(*keep, "_doc", "_articles", F.slice("_articles", 1, n).alias("_kept"))
     reason = (
-        F.when(doc.isNull(), F.lit("body is not valid JSON"))
-        .when(articles.isNull(), F.lit("body has no 'articles' array"))
+        F.when(F.col("_doc").isNull(), F.lit("body is not valid JSON"))
+        .when(F.col("_articles").isNull(), F.lit("body has no 'articles' array"))
         .when(
-            ~F.forall(kept, article_complete),
+            ~F.forall("_kept", article_complete),
             F.lit(f"an article among the first {n} lacks title, url, publishedAt or source name"),
         )
     )
-    return responses.select("response_id", "requested_at", "body", kept.alias("_kept"), reason.alias("reason"))
+    return computed_once(kept.select(*keep, "_kept", reason.alias("reason")))
 
 
 def accepted_articles(classified: DataFrame) -> DataFrame:
@@ -79,11 +82,11 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 def explode_articles(responses: DataFrame) -> DataFrame:
     """Every object element of every valid ``articles`` array, with absent fields NULL."""
-    _, articles = _articles(F.col("body"))
-    exploded = responses.select("response_id", F.posexplode(articles).alias("_pos", "_a")).where(
-        J.is_object(F.col("_a"))
-    )
-    return exploded.select(
+    arts = _with_articles(responses, ["response_id"])
+    exploded = arts.select("response_id", F.posexplode("_articles").alias("_pos", "_a"))
+    objects = computed_once(exploded.select("response_id", "_pos", "_a", J.kind("_a").alias("_kind")))
+    objects = objects.where(F.col("_kind").startswith("OBJECT"))
+    return objects.select(
         "response_id",
         (F.col("_pos") + 1).cast("int").alias("position"),
         *_article_columns(F.col("_a")),

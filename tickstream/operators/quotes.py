@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions import json as J
+from tickstream.functions.frames import computed_once
 from tickstream.schemas import DEFAULT_SYMBOL
 
 SERIES_KEY = "Time Series (Daily)"
@@ -39,45 +40,44 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint"))
 
 
-def _entry_text(entry: Column, key: str) -> Column:
-    return F.try_variant_get(entry, J.path(key), "string")
+def with_series(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """Project ``keep`` plus ``_series`` (map of date to entry) and ``_envelope`` (why the envelope fails).
 
-
-def typed_entry(entry: Column) -> list[Column]:
-    """open, high, low, close (DOUBLE) and volume (BIGINT) of one daily entry."""
-    prices = [parse_decimal(_entry_text(entry, k)).alias(f) for k, f in zip(BAR_KEYS[:4], PRICE_FIELDS)]
-    return prices + [parse_integer(_entry_text(entry, BAR_KEYS[4])).alias("volume")]
-
-
-def with_series(responses: DataFrame) -> DataFrame:
-    """Add ``_series`` (map of date to entry) and ``_envelope`` (why the envelope fails, or NULL)."""
-    doc = J.parse("body")
-    series_value = F.try_variant_get(doc, J.path(SERIES_KEY), "variant")
-    series = F.try_variant_get(series_value, "$", "map<string,variant>")
+    Parse, key lookup and map cast each run once per row, in successive
+    projections, although the envelope checks refer to each of them.
+    """
+    doc = responses.select(*keep, "symbol", J.parse("body").alias("_doc"))
+    value = doc.select(*keep, "symbol", "_doc", F.try_variant_get("_doc", J.path(SERIES_KEY), "variant").alias("_sv"))
+    series = value.select(
+        *keep, "symbol", "_doc", "_sv", F.try_variant_get("_sv", "$", "map<string,variant>").alias("_series")
+    )
     envelope = (
         F.when(F.col("symbol") == "", F.lit("empty symbol"))
-        .when(doc.isNull(), F.lit("body is not valid JSON"))
-        .when(series_value.isNull(), F.lit(f"body has no '{SERIES_KEY}' object key"))
-        .when(series.isNull(), F.lit("series is null or not an object"))
-        .when(F.size(series) == 0, F.lit("series is empty"))
+        .when(F.col("_doc").isNull(), F.lit("body is not valid JSON"))
+        .when(F.col("_sv").isNull(), F.lit(f"body has no '{SERIES_KEY}' object key"))
+        .when(F.col("_series").isNull(), F.lit("series is null or not an object"))
+        .when(F.size("_series") == 0, F.lit("series is empty"))
+    )
+    return computed_once(series.select(*keep, "symbol", "_series", envelope.alias("_envelope")))
+
+
+def _latest_entry(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Add ``date`` (greatest date key) and the typed fields of that entry, each computed once."""
+    latest = df.select(*keep, "_series", F.array_max(F.map_keys("_series")).alias("date"))
+    entry = latest.select(*keep, "date", F.try_element_at("_series", F.col("date")).alias("_entry"))
+    texts = entry.select(
+        *keep, "date", *[F.try_variant_get("_entry", J.path(k), "string").alias(f"_t{i}") for i, k in enumerate(BAR_KEYS)]
     )
-    return responses.withColumn("_series", series).withColumn("_envelope", envelope)
+    values = [parse_decimal(F.col(f"_t{i}")).alias(f) for i, f in enumerate(PRICE_FIELDS)]
+    return texts.select(*keep, "date", *values, parse_integer(F.col("_t4")).alias("volume"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its typed latest bar and ``reason`` (NULL when accepted)."""
-    df = with_series(responses)
-    latest = F.array_max(F.map_keys("_series"))
-    entry = F.try_element_at("_series", latest)
-    df = df.select(
-        "response_id",
-        "requested_at",
-        "body",
-        "_envelope",
-        request_symbol(F.col("symbol")).alias("symbol"),
-        latest.alias("date"),
-        *typed_entry(entry),
-    )
+    keep = ["response_id", "requested_at", "body"]
+    df = with_series(responses, keep)
+    df = df.select(*keep, request_symbol(F.col("symbol")).alias("symbol"), "_series", "_envelope")
+    df = _latest_entry(df, keep + ["symbol", "_envelope"])
     incomplete = F.lit(False)
     for f in (*PRICE_FIELDS, "volume"):
         incomplete = incomplete | F.col(f).isNull()
@@ -85,7 +85,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.col("_envelope"),
         F.when(incomplete, F.lit("latest bar has a missing or unparsable value")),
     )
-    return df.withColumn("reason", reason).drop("_envelope")
+    return computed_once(df.withColumn("reason", reason).drop("_envelope"))
 
 
 def accepted_bars(classified: DataFrame) -> DataFrame:
@@ -105,22 +105,27 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 def explode_daily_bars(responses: DataFrame) -> DataFrame:
     """Every entry of every response whose envelope passes, typed, bad values NULL."""
-    df = with_series(responses).where(F.col("_envelope").isNull())
-    df = df.select(
-        "response_id",
-        "requested_at",
+    keep = ["response_id", "requested_at"]
+    df = with_series(responses, keep).where(F.col("_envelope").isNull())
+    latest = df.select(*keep, "symbol", "_series", F.array_max(F.map_keys("_series")).alias("_latest"))
+    exploded = latest.select(
+        *keep,
         request_symbol(F.col("symbol")).alias("symbol"),
-        F.array_max(F.map_keys("_series")).alias("_latest"),
+        "_latest",
         F.explode("_series").alias("date", "_entry"),
     )
-    return df.select(
-        "response_id",
-        "requested_at",
+    texts = exploded.select(
+        *keep, "symbol", "date", "_latest",
+        *[F.try_variant_get("_entry", J.path(k), "string").alias(f"_t{i}") for i, k in enumerate(BAR_KEYS)],
+    )
+    return computed_once(texts.select(
+        *keep,
         "symbol",
         "date",
-        *typed_entry(F.col("_entry")),
+        *[parse_decimal(F.col(f"_t{i}")).alias(f) for i, f in enumerate(PRICE_FIELDS)],
+        parse_integer(F.col("_t4")).alias("volume"),
         (F.col("date") == F.col("_latest")).alias("is_latest"),
-    )
+    ))
 
 
 def _newest_first(*extra: str) -> Column:

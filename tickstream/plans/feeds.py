@@ -40,14 +40,14 @@ def producer_consumer_roundtrip(spark: SparkSession, tables_dir: str) -> DataFra
     """Encode bars and articles as the producer does, decode them as the consumer does, compare."""
     bars = Q.accepted_bars(Q.classify_responses(QP.responses(spark, tables_dir)))
     bar_msgs = QP.bar_messages(bars.withColumn("_close", F.col("close")), keep=("_close",))
-    bar_check = bar_msgs.select(
-        "topic", "record_key", M.price_columns(M.message_doc("value"))[1].alias("_price"), "_close"
-    ).select("topic", "record_key", F.col("_price").eqNullSafe(F.col("_close").cast("float")).alias("ok"))
+    bar_check = M.decode(bar_msgs, M.price_decoder(), keep=("topic", "record_key", "_close")).select(
+        "topic", "record_key", F.col("price").eqNullSafe(F.col("_close").cast("float")).alias("ok")
+    )
     arts = NP.articles(spark, tables_dir)
     art_msgs = NP.article_messages(arts.withColumn("_title", F.col("title")), keep=("_title",))
-    art_check = art_msgs.select(
-        "topic", "record_key", M.headline_columns(M.message_doc("value"))[0].alias("_headline"), "_title"
-    ).select("topic", "record_key", F.col("_headline").eqNullSafe(F.col("_title")).alias("ok"))
+    art_check = M.decode(art_msgs, M.headline_decoder(), keep=("topic", "record_key", "_title")).select(
+        "topic", "record_key", F.col("headline").eqNullSafe(F.col("_title")).alias("ok")
+    )
     return bar_check.unionByName(art_check)
 
 

@@ -107,7 +107,7 @@ def latest_close_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = Q.latest_close_per_symbol(accepted.select("symbol", "date", "close", "requested_at", "response_id"))
     # Round trip through the message format: encode the bar, decode the price (price, else close).
     wire = latest.select("symbol", "date", J.encode(F.struct("symbol", "date", "close")).alias("value"))
-    return wire.select("date", *M.price_columns(M.message_doc("value"))).select("symbol", "date", "price")
+    return M.decode(wire, M.price_decoder(), keep=("date",)).select("symbol", "date", "price")
 
 
 def conflicting_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickstream.functions.frames import spread
 from tickstream.schemas import LANDED_SCHEMAS
 
 
@@ -19,9 +20,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read landed table ``name`` with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def stream_table(
@@ -31,15 +33,19 @@ def stream_table(
     *,
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Stream landed files of table ``name`` from folder ``path``.
 
     New files dropped into ``path`` are picked up by later micro-batches;
-    ``max_files_per_trigger`` bounds the work of one batch.
+    ``max_files_per_trigger`` bounds the work of one batch. ``partitions``
+    deals each batch's rows round-robin over that many tasks, for feeds landed
+    as a few large files whose parsing would otherwise run on a few cores.
     """
     reader = spark.readStream.schema(LANDED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.repartition(partitions) if partitions else df

@@ -26,7 +26,10 @@ FEED_LOG_GLOB = "feed_log.parquet"
 
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.feed_log_stream(spark, tables_dir, glob=FEED_LOG_GLOB)
+    """The landed log as a stream; it is one file, so each batch is dealt over all cores."""
+    return S.feed_log_stream(
+        spark, tables_dir, glob=FEED_LOG_GLOB, partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def stream_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +174,7 @@ def latest_price_per_symbol_stream(spark: SparkSession, tables_dir: str) -> Data
 
 def forum_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sessions per community: a gap of more than thirty minutes starts a new session."""
-    posts = M.decode(M.on_topic(_log_stream(spark, tables_dir), TOPIC_POSTS), M.post_columns)
+    posts = M.decode(M.on_topic(_log_stream(spark, tables_dir), TOPIC_POSTS), M.post_decoder())
     posts = S.distinct_stream(posts, ["partition", "offset"]).where(F.col("subreddit").isNotNull())
     agg = posts.groupBy("subreddit", F.session_window("timestamp", "30 minutes").alias("s")).agg(
         F.count("*").alias("messages")

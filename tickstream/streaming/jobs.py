@@ -86,22 +86,28 @@ def guarded(
 
 
 def feed_log_stream(
-    spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Stream landed topic-log files from ``source_dir`` (optionally only files matching ``glob``)."""
     from tickstream.sources.landed import stream_table
 
-    return stream_table(spark, source_dir, "feed_log", glob=glob, max_files_per_trigger=max_files_per_trigger)
+    return stream_table(
+        spark, source_dir, "feed_log", glob=glob, max_files_per_trigger=max_files_per_trigger, partitions=partitions
+    )
 
 
 def price_stream(log_stream: DataFrame) -> DataFrame:
     """Distinct price-topic messages decoded to symbol and price (price, else close)."""
-    decoded = M.decode(M.on_topic(log_stream, TOPIC_PRICES), M.price_columns)
+    decoded = M.decode(M.on_topic(log_stream, TOPIC_PRICES), M.price_decoder())
     return distinct_stream(decoded, ["partition", "offset"])
 
 
 def headline_stream(log_stream: DataFrame) -> DataFrame:
-    decoded = M.decode(M.on_topic(log_stream, TOPIC_NEWS), M.headline_columns)
+    decoded = M.decode(M.on_topic(log_stream, TOPIC_NEWS), M.headline_decoder())
     return distinct_stream(decoded, ["partition", "offset"])
 
 
