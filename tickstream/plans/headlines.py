@@ -70,6 +70,23 @@ def news_reaction_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.next_bar_after(daily, returns)
 
 
+def headline_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 20) -> DataFrame:
+    """Daily share of each story topic among news-topic messages, topics found by k-means over TF-IDF."""
+    from tickstream.operators import topics as TC
+    from tickstream.session import run_folder
+
+    messages = H.non_blank(headlines(spark, tables_dir)).select("headline", "timestamp")
+    distinct = messages.select("headline").distinct()
+    assigned_dir = run_folder(spark, "headline_topics")
+    # The fitted assignment is used twice (labels and daily counts): write it once.
+    TC.assign_topics(distinct, topics).write.parquet(assigned_dir)
+    assigned = spark.read.parquet(assigned_dir)
+    daily = TC.daily_topics(messages, assigned)
+    return daily.join(TC.topic_labels(assigned), "topic").select(
+        "day", "topic", "top_terms", "messages", "headlines", "share"
+    )
+
+
 def forum_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.posts(feed_log(spark, tables_dir))
 
