@@ -28,9 +28,10 @@ from tickstream.functions.text import is_blank, letter_tokens
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 
-# Lexicons up to this many terms are inlined into the plan as literals; larger
-# ones are joined against the exploded tokens instead.
-INLINE_TERM_LIMIT = 20_000
+# Lexicons up to this many terms are inlined into the plan as literals (each
+# token is compared with every term); larger ones are joined against the
+# exploded tokens instead.
+INLINE_TERM_LIMIT = 1_000
 
 
 def label(positives: Column, negatives: Column) -> Column:

@@ -53,15 +53,12 @@ def publish_kafka(msgs: DataFrame, bootstrap_servers: str, **extra: str) -> None
     out.write.format("kafka").options(**kafka_options(bootstrap_servers, **extra)).save()
 
 
-def _next_offsets(
-    spark: SparkSession, log_dir: str, topics: list[str], before_epoch: int | None = None
-) -> dict[tuple[str, int], int]:
+def _next_offsets(spark: SparkSession, log_dir: str, before_epoch: int | None = None) -> dict[tuple[str, int], int]:
     """Next free offset per (topic, partition) of an existing log (one row per partition)."""
     try:
         existing = spark.read.parquet(log_dir)
     except AnalysisException:
         return {}
-    existing = existing.where(F.col("topic").isin(*topics))
     if before_epoch is not None:
         existing = existing.where(F.col("epoch") < before_epoch)
     rows = existing.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect()
@@ -82,8 +79,7 @@ def publish_to_log(
     those of earlier epochs only, so a replay publishes each message exactly once.
     """
     spark = msgs.sparkSession
-    topics = [r.topic for r in msgs.select("topic").distinct().collect()]
-    base = _next_offsets(spark, log_dir, topics, epoch_id)
+    base = _next_offsets(spark, log_dir, epoch_id)
     base_map = F.create_map(
         *[x for (t, p), o in base.items() for x in (F.lit(f"{t}/{p}"), F.lit(o))]
     ) if base else None
