@@ -125,3 +125,22 @@ def test_near_duplicates_match_all_pairs(spark):
                 if j >= 0.8:
                     want[(a, b)] = round(j, 9)
     assert got == want and want
+
+
+def test_exact_percentiles_match_sorting(spark):
+    import random
+
+    from tickstream.operators.quantiles import exact_percentiles
+
+    rnd = random.Random(7)
+    # Made-up groups: one large with many ties, one small, one NULL group, one single value.
+    rows = [("big", float(rnd.randint(0, 500))) for _ in range(20000)]
+    rows += [("small", float(x)) for x in (5, 1, 3)] + [(None, 2.0), (None, 9.0), ("one", 4.0), ("big", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p50, r.p95) for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, 200).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        want[g] = (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1])
+    assert got == want

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickstream.functions.frames import computed_once
 from tickstream.functions.text import is_blank, normalize_space_case, paren_symbols, word_tokens
+from tickstream.operators.quantiles import exact_percentiles
 from tickstream.functions.time import parse_utc_instant, seconds_between, utc_date, utc_month
 
 ORDER = ("timestamp", "partition", "offset")
@@ -124,16 +125,20 @@ def near_duplicates(headlines: DataFrame, threshold: float = 0.8, min_tokens: in
 
 
 def latency(headlines: DataFrame) -> DataFrame:
-    """Delay from publication to the topic per source: exact median, 95th percentile, maximum."""
+    """Delay from publication to the topic per source: exact median, 95th percentile, maximum.
+
+    Percentiles are exact nearest-rank values, selected in two passes (see
+    :mod:`tickstream.operators.quantiles`), so a dominant outlet is never sorted
+    or buffered whole.
+    """
     published = parse_utc_instant("published_at")
-    rows = headlines.where(published.isNotNull()).withColumn(
-        "delay", seconds_between(F.col("timestamp"), published)
+    rows = headlines.where(published.isNotNull()).select(
+        "source", seconds_between(F.col("timestamp"), published).alias("delay")
     )
-    return rows.groupBy("source").agg(
-        F.count("*").alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("p50"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95"),
-        F.max("delay").alias("max_delay"),
+    pct = exact_percentiles(rows, ["source"], "delay", {"p50": 0.5, "p95": 0.95})
+    top = rows.groupBy("source").agg(F.max("delay").alias("max_delay")).withColumnRenamed("source", "_source")
+    return pct.join(top, pct["source"].eqNullSafe(top["_source"])).select(
+        "source", F.col("n").alias("messages"), "p50", "p95", "max_delay"
     )
 
 
