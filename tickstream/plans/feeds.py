@@ -51,6 +51,40 @@ def producer_consumer_roundtrip(spark: SparkSession, tables_dir: str) -> DataFra
     return bar_check.unionByName(art_check)
 
 
+def symbol_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, how much each feed carries it: quote requests and accepted quotes,
+    price messages, news-topic headlines naming it in parentheses, and distinct
+    forum posts naming it as a cashtag.
+
+    Each feed is reduced to counts per symbol first; the counts are then stacked
+    and summed in one aggregation, so no join across feeds is needed.
+    """
+    from tickstream.functions.text import cashtags, paren_symbols
+    from tickstream.plans.headlines import headlines as news_headlines
+    from tickstream.plans.topics import decoded_prices
+
+    measures = ("quote_requests", "accepted_quotes", "price_messages", "news_headlines", "forum_posts")
+
+    def counts(df: DataFrame, symbol, measure: str, value) -> DataFrame:
+        agg = df.groupBy(symbol.alias("symbol")).agg(value.alias("_n"))
+        return agg.select("symbol", *[(F.col("_n") if m == measure else F.lit(0)).cast("bigint").alias(m) for m in measures])
+
+    classified = Q.classify_responses(QP.responses(spark, tables_dir))
+    quotes = counts(classified, F.col("symbol"), "quote_requests", F.count("*")).unionByName(
+        counts(classified.where(F.col("reason").isNull()), F.col("symbol"), "accepted_quotes", F.count("*"))
+    )
+    prices = decoded_prices(spark, tables_dir).where(F.col("symbol").isNotNull())
+    named = news_headlines(spark, tables_dir).select(F.explode(paren_symbols("headline")).alias("_s"))
+    posts = PP.listings(spark, tables_dir).where(F.col("post_id").isNotNull() & F.col("title").isNotNull())
+    mentions = posts.select("post_id", F.explode(cashtags("title")).alias("_s"))
+    stacked = (
+        quotes.unionByName(counts(prices, F.col("symbol"), "price_messages", F.count("*")))
+        .unionByName(counts(named, F.col("_s"), "news_headlines", F.count("*")))
+        .unionByName(counts(mentions, F.col("_s"), "forum_posts", F.count_distinct("post_id")))
+    )
+    return stacked.groupBy("symbol").agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def rejects_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records received, rejected and emitted by each of the three ingests."""
     quotes = Q.classify_responses(QP.responses(spark, tables_dir)).agg(

@@ -161,5 +161,14 @@ def symbol_volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.volume_leaders(bar_history(spark, tables_dir), 10)
 
 
+def bar_history_gaps(spark: SparkSession, tables_dir: str, min_gap_days: int = 5) -> DataFrame:
+    """Consecutive bars of a symbol's merged history at least ``min_gap_days`` calendar days apart.
+
+    Weekends and one-day holidays leave gaps of up to four days; longer gaps
+    point at missing data in the landed responses.
+    """
+    return B.history_gaps(bar_history(spark, tables_dir), min_gap_days)
+
+
 def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.return_correlation(daily_returns(spark, tables_dir), top=20, min_dates=20)
