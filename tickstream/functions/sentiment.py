@@ -63,19 +63,28 @@ class Lexicon:
         return positives, negatives
 
 
-def score_with_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``positives``, ``negatives`` and ``sentiment`` for ``text_col`` of every row."""
+def lexicon_scorer(lexicon: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Resolve a lexicon once into a scorer ``(df, text_col) -> df`` (inline when small, else a join)."""
     inline = Lexicon.from_table(lexicon)
-    text = F.col(text_col)
-    blank = is_blank(text)
-    if inline is not None:
+
+    def score(df: DataFrame, text_col: str) -> DataFrame:
+        if inline is None:
+            return _score_by_join(df, text_col, lexicon)
+        text = F.col(text_col)
+        blank = is_blank(text)
         positives, negatives = inline.counts(text)
         return (
             df.withColumn("positives", F.when(~blank, positives.cast("int")))
             .withColumn("negatives", F.when(~blank, negatives.cast("int")))
             .withColumn("sentiment", F.when(~blank, label(F.col("positives"), F.col("negatives"))))
         )
-    return _score_by_join(df, text_col, lexicon)
+
+    return score
+
+
+def score_with_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """Add ``positives``, ``negatives`` and ``sentiment`` for ``text_col`` of every row."""
+    return lexicon_scorer(lexicon)(df, text_col)
 
 
 def _score_by_join(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ import logging
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.functions.sentiment import Lexicon, score_with_lexicon
+from tickstream.functions.sentiment import lexicon_scorer
 from tickstream.functions.text import is_blank
 from tickstream.operators import messages as M
 from tickstream.schemas import TOPIC_NEWS, TOPIC_PRICES
@@ -165,18 +166,20 @@ def start_sentiment_job(
     """Label headlines with the word list and upsert one row per exact headline.
 
     The lexicon is read once when the job starts. Blank headlines are written
-    to ``rejects_dir`` for the epoch instead of the keyed table.
+    to ``rejects_dir`` for the epoch instead of the keyed table. The batch feeds
+    two writes, so it is persisted for the duration of the sink instead of being
+    read and decoded twice.
     """
-    words = Lexicon.from_table(lexicon)
-    lexicon_rows = lexicon if words is None else lexicon.sparkSession.createDataFrame(
-        [(t, "positive") for t in words.positive] + [(t, "negative") for t in words.negative], "term string, polarity string"
-    )
+    score = lexicon_scorer(lexicon)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         blank = is_blank("headline")
-        T.write_epoch(batch.where(blank), rejects_dir, epoch_id)
-        scored = score_with_lexicon(batch.where(~blank), "headline", lexicon_rows)
-        table.upsert(scored, epoch_id)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            T.write_epoch(rows.where(blank), rejects_dir, epoch_id)
+            table.upsert(score(rows.where(~blank), "headline"), epoch_id)
+        finally:
+            rows.unpersist()
 
     sink = guarded(name, write, on_error, quarantine_dir, before_write)
     return _start(headlines, name, checkpoint, sink, trigger)
