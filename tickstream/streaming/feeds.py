@@ -59,6 +59,8 @@ def stream_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the price and sentiment jobs together until either ends; report each sink's size."""
     root = run_folder(spark, "feed_service")
+    # Forget queries that ended earlier in this session, so waiting below sees only these two.
+    spark.streams.resetTerminated()
     prices_dir = os.path.join(root, "stock_prices")
     table = S.sentiment_table(os.path.join(root, "stock_news_sentiment"))
     prices = S.start_price_job(
