@@ -12,8 +12,11 @@ from tickstream.operators import quotes as Q
 from tickstream.schemas import NEWS_RESPONSES, QUOTE_RESPONSES, TOPIC_LOG
 from tickstream.streaming import feeds as streams
 
+STREAMING = {"read_topic_earliest", "project_sentiment_doc"}
 BATCH_JOBS = sorted(
-    p.stem for p in PLANS_DIR.glob("*.sql") if job(p.stem) is not None and not hasattr(streams, p.stem)
+    p.stem
+    for p in PLANS_DIR.glob("*.sql")
+    if job(p.stem) is not None and not hasattr(streams, p.stem) and p.stem not in STREAMING
 )
 T0 = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
 

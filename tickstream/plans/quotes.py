@@ -53,6 +53,11 @@ def ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_quote_ingest(spark, responses(spark, tables_dir), run_folder(spark, "ingest_quotes"))
 
 
+def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed latest bar of every accepted response, without writing anything."""
+    return Q.accepted_bars(Q.classify_responses(responses(spark, tables_dir)))
+
+
 def quote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every response the ingest rejects, with the failed check and the raw body."""
     return Q.rejects(Q.classify_responses(responses(spark, tables_dir)))

@@ -26,6 +26,11 @@ def decode_price_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.prices(feed_log(spark, tables_dir), fallback_close=False).drop("timestamp")
 
 
+def decode_price_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price messages decoded as the price job stores them: symbol, and price else close."""
+    return M.prices(feed_log(spark, tables_dir)).drop("timestamp")
+
+
 def decoded_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price messages decoded as the price job stores them (price, else close), with timestamps."""
     return M.prices(feed_log(spark, tables_dir))
