@@ -176,4 +176,11 @@ def bar_history_gaps(spark: SparkSession, tables_dir: str, min_gap_days: int = 5
 
 
 def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.return_correlation(daily_returns(spark, tables_dir), top=20, min_dates=20)
+    """Return correlations among the 20 most-covered symbols.
+
+    Choosing the symbols and pivoting their returns both read the returns, so
+    they are written once to the shared folder instead of being computed twice.
+    """
+    path = os.path.join(run_folder(spark, "symbol_correlation"), "returns")
+    daily_returns(spark, tables_dir).write.parquet(path)
+    return B.return_correlation(spark.read.parquet(path), top=20, min_dates=20)
