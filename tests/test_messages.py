@@ -70,3 +70,11 @@ def test_late_messages_across_blocks(spark):
     for block in (2, 3, 1 << 16):
         late = {r.offset: r.lateness_seconds for r in M.late_messages(lg, block=block).collect()}
         assert late == {2: 5.0, 5: 5.0}
+
+
+def test_replacement_of_invalid_bytes_matches_python(spark):
+    # Made-up corrupted message bytes for the test.
+    raw = [b"\xff\xfe{\"symbol\": \"\xc3(\"}", b"ok \xe2\x82", "café".encode(), b""]
+    lg = log(spark, "stock_news", [enc(v) for v in raw])
+    got = {r.offset: r.text for r in lg.select("offset", M.value_text("value").alias("text")).collect()}
+    assert got == {i: v.decode("utf-8", errors="replace") for i, v in enumerate(raw)}

@@ -35,7 +35,20 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism. A scan of many files already has enough splits and is left as
     is, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if splits >= target:
         return df
     return _barrier(df.repartition(target))
+
+
+def cores(spark) -> int:
+    """The session's default parallelism (the configured value where no SparkContext is reachable)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", "8"))

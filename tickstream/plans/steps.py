@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions import json as J
-from tickstream.functions.frames import computed_once
+from tickstream.functions.frames import computed_once, cores
 from tickstream.operators import messages as M
 from tickstream.operators import news as N
 from tickstream.operators import posts as PO
@@ -136,7 +136,7 @@ def read_topic_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "read_topic_earliest")
     table_dir = os.path.join(root, "replay")
     source = S.feed_log_stream(
-        spark, tables_dir, glob="feed_log.parquet", partitions=spark.sparkContext.defaultParallelism
+        spark, tables_dir, glob="feed_log.parquet", partitions=cores(spark)
     )
     msgs = S.distinct_stream(source, list(M.MESSAGE_KEY))
     rows = msgs.select(*M.MESSAGE_KEY, "timestamp", M.value_text("value").alias("text"))

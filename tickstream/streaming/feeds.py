@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.frames import cores
 from tickstream.functions.time import parse_utc_instant
 from tickstream.operators import messages as M
 from tickstream.schemas import FEED_TOPICS, TOPIC_POSTS, TOPIC_PRICES
@@ -28,7 +29,7 @@ FEED_LOG_GLOB = "feed_log.parquet"
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed log as a stream; it is one file, so each batch is dealt over all cores."""
     return S.feed_log_stream(
-        spark, tables_dir, glob=FEED_LOG_GLOB, partitions=spark.sparkContext.defaultParallelism
+        spark, tables_dir, glob=FEED_LOG_GLOB, partitions=cores(spark)
     )
 
 
