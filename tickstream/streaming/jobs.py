@@ -186,9 +186,15 @@ def start_sentiment_job(
 
 
 def read_prices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored price table, one row per message.
+
+    The stream drops landed copies that arrive within ``DEDUPE_WINDOW`` of each
+    other; a copy landing later than that is appended again, so readers key the
+    table by (partition, offset).
+    """
     from tickstream.schemas import STORED_PRICE
 
-    return T.read_appended(spark, table_dir, STORED_PRICE)
+    return T.read_appended(spark, table_dir, STORED_PRICE).dropDuplicates(["partition", "offset"])
 
 
 def read_sentiment(spark: SparkSession, table: T.KeyedTable) -> DataFrame:
