@@ -144,19 +144,31 @@ def _run_update(spark: SparkSession, agg: DataFrame, keys: list[str], name: str)
     return table.read(spark).drop("_epoch")
 
 
-def windowed_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _bounded(df: DataFrame, late_limit: str | None) -> DataFrame:
+    """Optionally bound aggregation state by event time.
+
+    With no limit (the default) every window is kept and no late message is
+    ever dropped, at the cost of state that grows with the number of windows.
+    With a limit such as ``"1 day"``, windows older than the limit are finalized
+    and their state freed, and messages later than that are dropped.
+    """
+    return df if late_limit is None else df.withWatermark("timestamp", late_limit)
+
+
+def windowed_message_counts(spark: SparkSession, tables_dir: str, late_limit: str | None = None) -> DataFrame:
     """Distinct messages per topic in five-minute event-time windows; late messages included."""
-    msgs = S.distinct_stream(_log_stream(spark, tables_dir), list(M.MESSAGE_KEY))
+    msgs = _bounded(S.distinct_stream(_log_stream(spark, tables_dir), list(M.MESSAGE_KEY)), late_limit)
     agg = msgs.groupBy("topic", F.window("timestamp", "5 minutes").alias("w")).agg(F.count("*").alias("messages"))
     agg = agg.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
     return _run_update(spark, agg, ["topic", "window_start"], "windowed_message_counts")
 
 
-def sliding_price_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_price_average(spark: SparkSession, tables_dir: str, late_limit: str | None = None) -> DataFrame:
     """Mean price per symbol over one-hour windows sliding every fifteen minutes."""
     prices = S.price_stream(_log_stream(spark, tables_dir)).where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull()
     )
+    prices = _bounded(prices, late_limit)
     agg = prices.groupBy("symbol", F.window("timestamp", "1 hour", "15 minutes").alias("w")).agg(
         F.count("*").alias("messages"), F.avg(F.col("price").cast("double")).alias("avg_price")
     )
