@@ -125,11 +125,41 @@ def ticker_mentions(listings: DataFrame) -> DataFrame:
 
 
 def community_activity_daily(listings: DataFrame) -> DataFrame:
-    """Per community and UTC fetch day: fetches, failed fetches, distinct posts, mean score."""
+    """Per community and UTC fetch day: fetches, failed fetches, distinct posts, mean score.
+
+    Three distinct counts in one aggregate would make Spark expand every row
+    three times. Instead each count is reduced on its own key (fetch, post),
+    and the partial results are stacked and summed per (community, day).
+    """
     rows = listings.dropDuplicates(["fetch_id", "subreddit", "rank"]).withColumn("day", utc_date("fetched_at"))
-    return rows.groupBy("subreddit", "day").agg(
-        F.count_distinct("fetch_id").alias("fetches"),
-        F.count_distinct(F.when(F.col("fetch_error").isNotNull(), F.col("fetch_id"))).alias("failed"),
-        F.count_distinct("post_id").alias("posts"),
-        F.avg("score").alias("avg_score"),
+    keys = ["subreddit", "day"]
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    nothing = F.lit(None).cast("double")
+
+    def stack(df: DataFrame, fetches, failed, posts, score_sum, scored) -> DataFrame:
+        return df.select(
+            *keys,
+            fetches.alias("fetches"),
+            failed.alias("failed"),
+            posts.alias("posts"),
+            score_sum.alias("score_sum"),
+            scored.alias("scored"),
+        )
+
+    per_fetch = rows.groupBy(*keys, "fetch_id").agg(F.max(F.col("fetch_error").isNotNull()).alias("_failed"))
+    per_post = rows.where(F.col("post_id").isNotNull()).select(*keys, "post_id").distinct()
+    scores = rows.groupBy(*keys).agg(F.sum("score").alias("_sum"), F.count("score").alias("_n"))
+    stacked = (
+        stack(per_fetch, one, F.col("_failed").cast("bigint"), zero, nothing, zero)
+        .unionByName(stack(per_post, zero, zero, one, nothing, zero))
+        .unionByName(stack(scores, zero, zero, zero, F.col("_sum").cast("double"), F.col("_n")))
+    )
+    totals = stacked.groupBy(*keys).agg(
+        F.sum("fetches").alias("fetches"),
+        F.sum("failed").alias("failed"),
+        F.sum("posts").alias("posts"),
+        F.sum("score_sum").alias("_sum"),
+        F.sum("scored").alias("_n"),
     )
+    avg = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
+    return totals.select(*keys, "fetches", "failed", "posts", avg.alias("avg_score"))
