@@ -105,3 +105,25 @@ def test_rejects_and_bars_partition_the_responses(spark):
     ids_bad = {r.record_id for r in Q.rejects(c).collect()}
     assert ids_ok.isdisjoint(ids_bad) and ids_ok | ids_bad == {1, 2, 3, 4}
     assert Q.rejects(c).where(F.col("details").isNull()).count() == 0
+
+
+def test_history_upsert_in_two_batches_equals_one_merge(spark, tmp_path):
+    from tickstream.plans.quotes import upsert_bar_history
+
+    first = [
+        ("A", body({"2024-01-02": bar(c="10.0"), "2024-01-03": bar(c="11.0")})),
+        ("B", body({"2024-01-02": bar(c="5.0")})),
+    ]
+    second = [
+        ("A", body({"2024-01-03": bar(c="12.0"), "2024-01-04": bar(c="n/a")})),
+        ("B", body({"2024-01-02": bar(c="6.0"), "2024-01-05": bar(c="7.0")})),
+    ]
+    all_rows = responses(spark, first + second)
+    once = {(r.symbol, r.date): (r.close, r.n_responses) for r in Q.merge_bar_history(Q.explode_daily_bars(all_rows)).collect()}
+    history = str(tmp_path / "history")
+    ids = all_rows.orderBy("response_id").collect()
+    upsert_bar_history(spark, history, spark.createDataFrame(ids[:2], all_rows.schema))
+    merged = upsert_bar_history(spark, history, spark.createDataFrame(ids[2:], all_rows.schema))
+    twice = {(r.symbol, r.date): (r.close, r.n) for r in merged.collect()}
+    assert twice == once
+    assert once[("A", "2024-01-03")] == (12.0, 2) and ("A", "2024-01-04") not in once
