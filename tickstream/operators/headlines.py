@@ -97,7 +97,9 @@ def near_duplicates(headlines: DataFrame, threshold: float = 0.8, min_tokens: in
     )
     prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
     prefix = ranked.where(F.col("rk") <= prefix_len).select("headline", "n", "tokens", "token", "rk")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    # The prefix table grows with the data, so it is never broadcast: a sort-merge join on the
+    # token lets adaptive execution split the partitions of tokens shared by many headlines.
+    a, b = prefix.alias("a"), prefix.alias("b").hint("merge")
     na, nb = F.col("a.n"), F.col("b.n")
     # Jaccard >= t holds exactly when the overlap reaches ceil(t / (1 + t) * (|a| + |b|)).
     needed = F.ceil(F.lit(threshold / (1 + threshold)) * (na + nb) - F.lit(1e-9))
