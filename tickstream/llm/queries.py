@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, exact_dedup, mixing, sharding, warc
+from tickstream.llm import bpe, exact_dedup, language_model, mixing, quality, sharding, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -16,6 +16,8 @@ from tickstream.session import run_folder
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 #: The mix holds this many times the words of the corpus.
 MIX_SHARE = 1.5
+#: A document of at least this probability of good quality is kept.
+GOOD = 0.3
 #: Shards of the training set.
 SHARDS = 8
 
@@ -24,6 +26,11 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def _fifth() -> Column:
+    """The fifth of the documents, 0 to 4, that a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.copy_report(documents(spark, tables))
@@ -61,3 +68,33 @@ def encoded_documents(spark: SparkSession, tables: str, tokenizer_file: str | No
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents with a language model that has not seen a fifth of them."""
+    docs = documents(spark, tables)
+    held_out = _fifth() == 1
+    scores = language_model.score(docs, language_model.train(docs.where(~held_out)))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score the quality of all documents, learning from the labels of four fifths of them."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    scores = quality.score(docs, quality_model(spark, docs, tables)).drop("text")
+    return scores.select(
+        "doc_id", (_fifth() == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables: str) -> quality.Classifier:
+    """A classifier of ``labels.quality``, fitted without the held-out fifth of the documents."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(_fifth() != 0)
+    return quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best other embeddings of every fiftieth one, by whole-number inner product."""
+    return topk.search(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 50 == 0, 5)
