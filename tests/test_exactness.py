@@ -144,3 +144,12 @@ def test_exact_percentiles_match_sorting(spark):
         n = len(vals)
         want[g] = (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.95 * n) - 1])
     assert got == want
+
+
+def test_components_of_a_long_chain(spark, tmp_path):
+    """Rounds grow with the logarithm of the path, and no length stops the job."""
+    links = [([f"N{i:03d}", f"N{i + 1:03d}"],) for i in range(300)]
+    got = G.co_mention_components(spark.createDataFrame(links, "symbols array<string>"), str(tmp_path)).collect()
+    assert {(r.component, r.size) for r in got} == {("N000", 301)}
+    assert len(got) == 301
+    assert len(list(tmp_path.iterdir())) < 20
