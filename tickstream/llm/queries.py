@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, exact_dedup, language_model, mixing, quality, sharding, topk, warc
+from tickstream.llm import bpe, exact_dedup, language_model, mixing, quality, sharding, similarity, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -98,3 +98,8 @@ def quality_model(spark: SparkSession, docs: DataFrame, tables: str) -> quality.
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five best other embeddings of every fiftieth one, by whole-number inner product."""
     return topk.search(spark.read.parquet(f"{tables}/embeddings.parquet"), F.col("vec_id") % 50 == 0, 5)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of similar texts of every document and its number of links."""
+    return similarity.join_similar(documents(spark, tables))
