@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, exact_dedup, language_model, mixing, quality, sharding, similarity, topk, warc
+from tickstream.llm import bpe, exact_dedup, language_model, mixing, private_data, quality, sharding, similarity, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -103,3 +104,9 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The class of similar texts of every document and its number of links."""
     return similarity.join_similar(documents(spark, tables))
+
+
+def documents_without_private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with personal data and secrets replaced, under a key that only this run knows."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    return private_data.with_surrogates(docs, secrets.token_bytes(32))
