@@ -18,12 +18,30 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-#: A block is closed once its texts reach this many bytes.
-BLOCK_BYTES = 16 << 20
+#: Texts of a block, in bytes. A longer text is a block of its own.
+BLOCK_BYTES = 8 << 20
 
 SCHEMA = "block long, docs binary"
 
 
+def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    """Bytes of each text in the last column; 0 for null."""
+    return pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most a block of texts, or one longer text, and 10,000 rows."""
+    for batch in batches:
+        upto = np.cumsum(text_bytes(batch), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = upto[start - 1] if start else 0
+            end = int(np.searchsorted(upto, before + BLOCK_BYTES, side="right"))
+            end = min(max(end, start + 1), start + 10_000)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """Pack ``rows``, whose last column is a text, into blocks (block, docs).
 
@@ -34,16 +52,13 @@ def packed(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = made = 0
-        for batch in batches:
-            lengths = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-            ends = (size + np.cumsum(lengths, dtype=np.int64)) // BLOCK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if held and size >= BLOCK_BYTES:
-                    yield _block(held, made)
-                    held, size, made = [], 0, made + 1
-                held.append(batch.slice(start, end - start))
-                size += int(lengths[start:end].sum())
+        for piece in pieces(batches):
+            length = text_bytes(piece).sum()
+            if held and size + length > BLOCK_BYTES:
+                yield _block(held, made)
+                held, size, made = [], 0, made + 1
+            held.append(piece)
+            size += length
         if held:
             yield _block(held, made)
 

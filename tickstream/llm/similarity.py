@@ -36,8 +36,6 @@ SLOTS = 64
 SMALL = 1_000
 #: Classes compared at a time in one task.
 PART = 1_000
-#: Texts cut into sets at a time, in bytes.
-PIECE = 8 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -68,18 +66,9 @@ def shingles(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(50)).astype(np.int64), keys & np.uint64((1 << 50) - 1)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each holds a few megabytes of text; the text is the last column."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1, dtype=np.int64) // PIECE)) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-            yield from (batch.slice(at, min(10_000, end - at)) for at in range(start, end, 10_000))
-
-
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set as one hash, and its min-hashed tokens."""
-    for piece in _pieces(batches):
+    for piece in blocks.pieces(batches):
         owner, runs = shingles(pa.chunked_array([piece.column("text")]))
         signs = np.zeros(piece.num_rows, np.uint64)
         np.add.at(signs, owner, mixed(runs + np.uint64(1)))
@@ -126,7 +115,7 @@ def _paths(depth: int, runs: int):
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in _pieces(batches):
+    for piece in blocks.pieces(batches):
         owner, runs = shingles(pa.chunked_array([piece.column("text")]))
         ends = (np.searchsorted(owner, np.arange(piece.num_rows + 1)) * 8).astype(np.int32)
         sets = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(runs.tobytes())])
