@@ -1,13 +1,14 @@
 """Byte-pair encoding through a table of distinct words.
 
 Texts are split at ASCII white space, which no token of the supported vocabularies
-crosses. Each distinct word of the corpus is encoded once. Its ids return to every
-block of documents that holds the word and are laid out by word position. Decoding
-looks each id up in the table of pieces.
+crosses. Each distinct word of a block of texts is encoded once, and its ids are
+laid out at all positions of the word. Blocks are encoded where they are read, without
+a shuffle. Decoding looks each id up in the table of pieces.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,64 +23,26 @@ from tickstream.llm import blocks
 
 def load(tokenizer_json: str) -> Tokenizer:
     """A tokenizer from the content of its JSON file, without truncation or padding."""
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def _encode_words(tokenizer_json: str):
-    """Encode words that arrive sorted, so that each distinct word is met in one run."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(tokenizer_json)
-        last_word, last_ids = None, b""
-        for batch in batches:
-            coded = batch.column("word").dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
-            known = bool(distinct) and distinct[0] == last_word
-            fresh = tokenizer.encode_batch_fast(distinct[known:], add_special_tokens=False)
-            ids = [last_ids] * known + [np.array(e.ids, "<u4").tobytes() for e in fresh]
-            if distinct:
-                last_word, last_ids = distinct[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(ids, pa.binary()).take(coded.indices)],
-                ["block", "place", "ids"],
-            )
-
-    return encode
-
-
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs").to_pylist()):
-            _, distinct, _ = blocks.words(blocks.unpacked(docs).column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(distinct), block)), pa.array(np.arange(len(distinct), dtype=np.int32)), distinct],
-                ["block", "place", "word"],
-            )
-
-
-def _lay_out(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Put the ids of a block's distinct words at the positions of the words."""
-    places = right.column("place").to_numpy()
-    word_ids = right.column("ids").combine_chunks().take(pa.array(np.argsort(places)))
-    out = []
-    for docs in left.column("docs").to_pylist():
-        table = blocks.unpacked(docs)
-        codes, distinct, counts = blocks.words(table.column("text"))
-        if len(distinct) != len(word_ids):
-            raise RuntimeError("the documents changed while they were encoded")
-        # A binary value is a list of bytes; taking and joining values lays out their ids.
-        sizes = pc.binary_length(word_ids).to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, np.int64)
-        laid = word_ids.take(pa.array(codes))
-        upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        ends = upto[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
-        start = np.frombuffer(laid.buffers()[1], np.int32)[laid.offset] if len(laid) else 0
-        data = laid.buffers()[2] if len(laid) else pa.py_buffer(b"")
-        ids = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends + start), data])
-        out.append(pa.table({"id": table.column(0), "ids": ids}))
-    return pa.concat_tables(out) if out else pa.table({"id": pa.array([], right.schema.field("block").type), "ids": pa.array([], pa.binary())})
+def encode_texts(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> pa.Array:
+    """The ids of each text as bytes: every distinct word is encoded once and joined back by position."""
+    codes, distinct, counts = blocks.words(texts)
+    encodings = tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)
+    ids = [np.array(e.ids, "<u4") for e in encodings]
+    sizes = np.array([len(i) for i in ids], np.int64)
+    table = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), np.concatenate([*ids, np.zeros(0, "<u4")]))
+    laid = table.take(pa.array(codes)).flatten().to_numpy()
+    upto = np.concatenate([[0], np.cumsum(sizes[codes])])[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.Array.from_buffers(
+        pa.binary(), len(counts), [None, pa.py_buffer((4 * upto).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(laid, "<u4"))]
+    )
 
 
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -88,14 +51,16 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     Equals the tokenizer's own result without added special tokens. A null or empty
     text has no ids; repeated rows are encoded each.
     """
-    packs = blocks.packed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    words = packs.mapInArrow(_distinct_words, "block long, place int, word string")
-    coded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(tokenizer_json), "block long, place int, ids binary"
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load(tokenizer_json)
+        for piece in blocks.pieces(batches):
+            ids = encode_texts(tokenizer, pa.chunked_array([piece.column("text")]))
+            yield pa.RecordBatch.from_arrays([piece.column("id"), ids], ["id", "ids"])
+
     kind = docs.schema[id_col].dataType.simpleString()
-    laid = packs.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_lay_out, f"id {kind}, ids binary")
-    return laid.withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> DataFrame:
