@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from oracle import data_dir, duckdb_rows, oracle_sql
+from tickstream.operators import bars as B
 from tickstream.operators import graph as G
 from tickstream.operators import headlines as H
 from tickstream.plans import headlines as HP
@@ -153,3 +154,10 @@ def test_components_of_a_long_chain(spark, tmp_path):
     assert {(r.component, r.size) for r in got} == {("N000", 301)}
     assert len(got) == 301
     assert len(list(tmp_path.iterdir())) < 20
+
+
+def test_correlation_of_symbols_that_differ_in_case(spark):
+    """Symbols are kept as requested, so ``ABC`` and ``abc`` are two."""
+    rows = [(s, f"2024-01-{d:02d}", k * d % 7 / 10) for d in range(1, 29) for s, k in (("ABC", 1), ("abc", 2))]
+    got = B.return_correlation(spark.createDataFrame(rows, "symbol string, date string, ret double")).collect()
+    assert [(r.symbol_a, r.symbol_b, r.n_dates) for r in got] == [("ABC", "abc", 28)]

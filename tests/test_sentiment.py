@@ -1,4 +1,4 @@
-"""Word-list scorer: counting, ties, blanks, and the join path for large lexicons."""
+"""Word-list scorer: counting, ties, blanks, and word lists of any size."""
 
 from pyspark.sql import functions as F
 
@@ -11,22 +11,21 @@ EXPECTED = [(3, 0, "POSITIVE"), (1, 2, "NEGATIVE"), (0, 0, "POSITIVE"), (1, 1, "
             (None, None, None), (None, None, None), (None, None, None), (1, 2, "NEGATIVE")]
 
 
-def scored(spark, limit=S.INLINE_TERM_LIMIT, monkeypatch=None):
-    lex = spark.createDataFrame(LEXICON, "term string, polarity string")
+def scored(spark, more=()):
+    lex = spark.createDataFrame([*LEXICON, *more], "term string, polarity string")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, headline string")
-    if monkeypatch is not None:
-        monkeypatch.setattr(S, "INLINE_TERM_LIMIT", limit)
     out = S.score_with_lexicon(df, "headline", lex).orderBy("id").collect()
     return [(r.positives, r.negatives, r.sentiment) for r in out]
 
 
-def test_inline_lexicon(spark):
+def test_small_word_list(spark):
     assert scored(spark) == EXPECTED
 
 
-def test_join_path_agrees(spark, monkeypatch):
-    monkeypatch.setattr(S.Lexicon, "from_table", classmethod(lambda cls, lex, limit=0: None))
-    assert scored(spark) == EXPECTED
+def test_large_word_list_scores_alike(spark):
+    """Thousands of other terms and a repeated one change nothing."""
+    more = [(f"{a}{b}{c}x", "negative") for a in "abcdefghijklmno" for b in "abcdefghijklmno" for c in "abcdefghij"]
+    assert scored(spark, [*more, ("gain", "positive")]) == EXPECTED
 
 
 def test_model_scorer_batches_and_skips_blanks(spark):

@@ -30,14 +30,26 @@ def path(*keys: str) -> str:
     return "$" + "".join(parts)
 
 
+#: Follows the text while it is parsed; not a value that a message would end with.
+_END = "\x1fend of value"
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a VARIANT; NULL when the text is NULL or not a single JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is
+    parsed as the first of two elements of an array, which fails or gives another
+    array when anything follows the value.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"\\u001fend of value"]')))
+    # The lambda keeps the parse from being written out, and run, once for each use.
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(pair), whole)[0]
 
 
 def parse_bytes(value: Column | str) -> Column:
     """Parse message bytes as UTF-8 JSON; invalid UTF-8 gives NULL like invalid JSON."""
-    return F.try_parse_json(F.try_validate_utf8(_col(value).cast("string")))
+    return parse(F.try_validate_utf8(_col(value).cast("string")))
 
 
 def field(v: Column | str, *keys: str) -> Column:

@@ -28,12 +28,6 @@ from tickstream.functions.text import is_blank, letter_tokens
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 
-# Lexicons up to this many terms are inlined into the plan as literals (each
-# token is compared with every term); larger ones are joined against the
-# exploded tokens instead.
-INLINE_TERM_LIMIT = 1_000
-
-
 def label(positives: Column, negatives: Column) -> Column:
     """Ties and texts without any lexicon word are positive."""
     return F.when(positives >= negatives, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
@@ -45,31 +39,26 @@ class Lexicon:
     negative: tuple[str, ...]
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, limit: int = INLINE_TERM_LIMIT) -> Lexicon | None:
-        """Collect a bounded lexicon; None when it has more than ``limit`` terms."""
-        rows = lexicon.select("term", "polarity").limit(limit + 1).collect()
-        if len(rows) > limit:
-            return None
+    def from_table(cls, lexicon: DataFrame) -> Lexicon:
+        """Read a word list. It is a vocabulary, which does not grow with the data."""
+        rows = lexicon.select("term", "polarity").collect()
         pos = sorted({r.term for r in rows if r.polarity == "positive" and r.term is not None})
         neg = sorted({r.term for r in rows if r.polarity == "negative" and r.term is not None})
         return cls(tuple(pos), tuple(neg))
 
     def counts(self, text: Column) -> tuple[Column, Column]:
         tokens = letter_tokens(text)
-        pos = F.array(*[F.lit(t) for t in self.positive]) if self.positive else F.array().cast("array<string>")
-        neg = F.array(*[F.lit(t) for t in self.negative]) if self.negative else F.array().cast("array<string>")
-        positives = F.size(F.filter(tokens, lambda t: F.array_contains(pos, t)))
-        negatives = F.size(F.filter(tokens, lambda t: F.array_contains(neg, t)))
+        # Spark looks literals up in a hash set, whatever their number.
+        positives = F.size(F.filter(tokens, lambda t: t.isin(*self.positive)))
+        negatives = F.size(F.filter(tokens, lambda t: t.isin(*self.negative)))
         return positives, negatives
 
 
 def lexicon_scorer(lexicon: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
-    """Resolve a lexicon once into a scorer ``(df, text_col) -> df`` (inline when small, else a join)."""
+    """Resolve a lexicon once into a scorer ``(df, text_col) -> df`` that runs inside the plan."""
     inline = Lexicon.from_table(lexicon)
 
     def score(df: DataFrame, text_col: str) -> DataFrame:
-        if inline is None:
-            return _score_by_join(df, text_col, lexicon)
         text = F.col(text_col)
         blank = is_blank(text)
         positives, negatives = inline.counts(text)
@@ -87,30 +76,6 @@ def score_with_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame) -> Data
     return lexicon_scorer(lexicon)(df, text_col)
 
 
-def _score_by_join(df: DataFrame, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Scorer for lexicons too large to inline: count hits per distinct text with a join."""
-    texts = df.select(F.col(text_col).alias("_text")).where(~is_blank("_text")).distinct()
-    hits = (
-        texts.select("_text", F.explode(letter_tokens("_text")).alias("term"))
-        .join(lexicon.select("term", "polarity"), "term")
-        .groupBy("_text")
-        .agg(
-            F.count_if(F.col("polarity") == "positive").cast("int").alias("_pos"),
-            F.count_if(F.col("polarity") == "negative").cast("int").alias("_neg"),
-        )
-    )
-    blank = is_blank(text_col)
-    joined = df.join(hits, df[text_col] == hits["_text"], "left")
-    positives = F.when(~blank, F.coalesce(F.col("_pos"), F.lit(0)))
-    negatives = F.when(~blank, F.coalesce(F.col("_neg"), F.lit(0)))
-    return (
-        joined.withColumn("positives", positives)
-        .withColumn("negatives", negatives)
-        .withColumn("sentiment", F.when(~blank, label(F.col("positives"), F.col("negatives"))))
-        .drop("_text", "_pos", "_neg")
-    )
-
-
 def model_scorer(loader: Callable[[], Callable[[list[str]], list[dict]]], batch_size: int = 64):
     """Build an iterator Pandas UDF that labels text with a model.
 

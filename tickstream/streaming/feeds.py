@@ -2,16 +2,18 @@
 
 Each job takes ``(spark, tables_dir)``: it streams the ``feed_log`` files landed
 in ``tables_dir`` from the earliest offset, runs until the files present are
-drained (``availableNow``), and returns what its sink holds. In production the
-same functions take a ``trigger`` and run continuously; with Kafka, the source
-is Spark's Kafka reader with the same column layout.
+drained (``availableNow``), and returns what its sink holds. The ``start_*``
+functions of :mod:`tickstream.streaming.jobs` take a folder and a trigger of the caller's and
+so resume and run continuously; with Kafka, the source is Spark's Kafka reader with
+the same column layout.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.frames import cores
@@ -84,10 +86,15 @@ def run_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _print_lines(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row.line)
+
+
 def monitor_topics(spark: SparkSession, tables_dir: str, print_lines: bool = True) -> DataFrame:
     """Replay all three topics from the earliest offset and render every message as a line.
 
-    Lines are printed to the console and kept in a table; a malformed message is
+    Lines are printed where they are processed and kept in a table; a malformed message is
     rendered like any other, so it can never stop or restart the monitor.
     """
     root = run_folder(spark, "monitor")
@@ -99,8 +106,7 @@ def monitor_topics(spark: SparkSession, tables_dir: str, print_lines: bool = Tru
     def write(batch: DataFrame, epoch_id: int) -> None:
         T.write_epoch(batch, table_dir, epoch_id)
         if print_lines:
-            for row in spark.read.parquet(os.path.join(table_dir, f"epoch={epoch_id}")).select("line").toLocalIterator():
-                print(row.line)
+            spark.read.parquet(os.path.join(table_dir, f"epoch={epoch_id}")).select("line").foreachPartition(_print_lines)
 
     q = S._start(lines, "monitor_topics", os.path.join(root, "checkpoint"), S.guarded("monitor_topics", write), S.AVAILABLE_NOW)
     S.await_all(q)
@@ -144,31 +150,19 @@ def _run_update(spark: SparkSession, agg: DataFrame, keys: list[str], name: str)
     return table.read(spark).drop("_epoch")
 
 
-def _bounded(df: DataFrame, late_limit: str | None) -> DataFrame:
-    """Optionally bound aggregation state by event time.
-
-    With no limit (the default) every window is kept and no late message is
-    ever dropped, at the cost of state that grows with the number of windows.
-    With a limit such as ``"1 day"``, windows older than the limit are finalized
-    and their state freed, and messages later than that are dropped.
-    """
-    return df if late_limit is None else df.withWatermark("timestamp", late_limit)
-
-
-def windowed_message_counts(spark: SparkSession, tables_dir: str, late_limit: str | None = None) -> DataFrame:
+def windowed_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages per topic in five-minute event-time windows; late messages included."""
-    msgs = _bounded(S.distinct_stream(_log_stream(spark, tables_dir), list(M.MESSAGE_KEY)), late_limit)
+    msgs = S.distinct_stream(_log_stream(spark, tables_dir), list(M.MESSAGE_KEY))
     agg = msgs.groupBy("topic", F.window("timestamp", "5 minutes").alias("w")).agg(F.count("*").alias("messages"))
     agg = agg.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
     return _run_update(spark, agg, ["topic", "window_start"], "windowed_message_counts")
 
 
-def sliding_price_average(spark: SparkSession, tables_dir: str, late_limit: str | None = None) -> DataFrame:
+def sliding_price_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per symbol over one-hour windows sliding every fifteen minutes."""
     prices = S.price_stream(_log_stream(spark, tables_dir)).where(
         F.col("symbol").isNotNull() & F.col("price").isNotNull()
     )
-    prices = _bounded(prices, late_limit)
     agg = prices.groupBy("symbol", F.window("timestamp", "1 hour", "15 minutes").alias("w")).agg(
         F.count("*").alias("messages"), F.avg(F.col("price").cast("double")).alias("avg_price")
     )
@@ -197,5 +191,13 @@ def forum_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = agg.select("subreddit", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
     root = run_folder(spark, "forum_sessions")
     table_dir = os.path.join(root, "sessions")
-    S.await_all(S.start_complete_aggregate(agg, table_dir, os.path.join(root, "checkpoint"), "forum_sessions"))
+    # Sessions of a busy community are merged before the shuffle. A query keeps the setting it starts with.
+    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "true")
+    try:
+        query = S.start_complete_aggregate(agg, table_dir, os.path.join(root, "checkpoint"), "forum_sessions")
+    finally:
+        spark.conf.set(merge, before)
+    S.await_all(query)
     return S.read_newest_epoch(spark, table_dir)
