@@ -34,8 +34,12 @@ def load(tokenizer_json: str) -> Tokenizer:
 def encode_texts(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> pa.Array:
     """The ids of each text as bytes: every distinct word is encoded once and joined back by position."""
     codes, distinct, counts = blocks.words(texts)
-    encodings = tokenizer.encode_batch_fast(distinct.to_pylist(), add_special_tokens=False)
-    ids = [np.array(e.ids, "<u4") for e in encodings]
+    # The library's own results are large, so only a few are held at a time.
+    ids = [
+        np.array(e.ids, "<u4")
+        for start in range(0, len(distinct), 10_000)
+        for e in tokenizer.encode_batch_fast(distinct.slice(start, 10_000).to_pylist(), add_special_tokens=False)
+    ]
     sizes = np.array([len(i) for i in ids], np.int64)
     table = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), np.concatenate([*ids, np.zeros(0, "<u4")]))
     laid = table.take(pa.array(codes)).flatten().to_numpy()
