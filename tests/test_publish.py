@@ -36,3 +36,24 @@ def test_replayed_epoch_is_published_once(spark, tmp_path):
     log = P.read_log(spark, log_dir)
     assert log.count() == 9
     assert log.select("partition", "offset").distinct().count() == 9
+
+
+def test_topics_are_numbered_without_gaps_over_epochs(spark, tmp_path):
+    log_dir = str(tmp_path / "log")
+    key = F.concat_ws("/", "topic", "id")
+
+    def batch(n, start):
+        rows = records(spark, n, start).repartition(5)
+        topics = [P.messages(rows.withColumn("topic", F.lit(t)), t, ["symbol"], key) for t in ("a", "b", "c")]
+        return topics[0].unionByName(topics[1]).unionByName(topics[2]).repartition(3)
+
+    P.publish_to_log(batch(40, 0), log_dir, partitions=4, epoch_id=0)
+    for _ in range(2):
+        P.publish_to_log(batch(25, 40), log_dir, partitions=4, epoch_id=1)
+    log = P.read_log(spark, log_dir)
+    ends = log.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n"), F.count_distinct("offset").alias("d")
+    ).collect()
+    assert len(ends) == 12
+    assert all(r.lo == 0 and r.hi == r.n - 1 and r.d == r.n for r in ends)
+    assert log.select(P.header("record_key")).distinct().count() == log.count() == 3 * 65

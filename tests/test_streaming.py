@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import messages as M
 from tickstream.schemas import TOPIC_LOG
+from tickstream.streaming import feeds
 from tickstream.streaming import jobs as S
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -61,6 +62,38 @@ def test_price_job_resumes_after_stop(spark, tmp_path):
     assert len(stored(spark, table)) == 20
 
 
+def test_copies_count_once_however_late_they_land(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
+    first = price_rows(8190, 6)
+    for i, rows in enumerate([first, price_rows(0, 3), first + price_rows(9000, 2)]):
+        land(spark, rows, landing, i)
+        S.await_all(S.start_price_job(S.price_stream(source(spark, landing)), table, ckpt))
+    assert len(stored(spark, table)) == spark.read.parquet(table).count() == 11
+
+
+def test_a_writer_gets_every_price_batch_once(spark, tmp_path):
+    landing, ckpt, got = str(tmp_path / "landing"), str(tmp_path / "ckpt"), []
+    writer = lambda batch, epoch: got.extend((epoch, r.offset) for r in batch.collect())
+    for i in range(2):
+        land(spark, price_rows(5 * i, 5), landing, i)
+        S.await_all(S.start_price_job(S.price_stream(source(spark, landing)), "", ckpt, writer=writer))
+    assert sorted(o for _, o in got) == list(range(10))
+
+
+def test_feed_jobs_go_on_in_the_same_folder(spark, tmp_path):
+    tables, folder = tmp_path / "tables", str(tmp_path / "out")
+    spark.createDataFrame(price_rows(0, 6) + news_rows(0, ["Gain", None]), TOPIC_LOG).coalesce(1).write.parquet(str(tables / "feed_log.parquet"))
+    log = next((tables / "feed_log.parquet").glob("part-*.parquet"))
+    for part in ("a", "b"):
+        # The later folder holds the same messages again: copies that land after the first run.
+        (tables / part).mkdir()
+        (tables / part / "feed_log.parquet").write_bytes(log.read_bytes())
+        lines = feeds.monitor_topics(spark, str(tables / "[ab]"), folder=folder)
+        assert lines.count() == 8
+        assert feeds.stream_prices(spark, str(tables / "[ab]"), folder=folder + "-prices").count() == 6
+    assert "Topic: stock_news, Message: null" in {r.line for r in lines.collect()}
+
+
 def test_failed_batch_is_replayed_once(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
     parts = [price_rows(0, 5), price_rows(5, 5), price_rows(10, 5)]
@@ -131,7 +164,7 @@ def test_windowed_counts_equal_batch(spark, tmp_path):
     rows = price_rows(0, 30, copies=(4,))
     land(spark, rows, landing, 0)
     table = S.T.KeyedTable(str(tmp_path / "t"), ["topic", "window_start"], ["_epoch"], ["topic", "window_start", "messages", "_epoch"])
-    msgs = S.distinct_stream(source(spark, landing), list(M.MESSAGE_KEY))
+    msgs = S.distinct_stream(source(spark, landing))
     agg = msgs.groupBy("topic", F.window("timestamp", "5 minutes").alias("w")).agg(F.count("*").alias("messages"))
     agg = agg.select("topic", F.col("w.start").alias("window_start"), "messages")
     S.await_all(S.start_update_aggregate(agg, table, str(tmp_path / "ckpt"), "counts_test"))

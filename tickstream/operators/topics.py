@@ -55,9 +55,9 @@ def topic_labels(assigned: DataFrame, terms: int = LABEL_TERMS) -> DataFrame:
 
 def daily_topics(messages: DataFrame, assigned: DataFrame) -> DataFrame:
     """Per UTC day and topic: messages, distinct headlines, and share of the day's messages."""
-    tagged = messages.join(assigned.select("headline", "topic"), "headline")
-    per_topic = tagged.groupBy(utc_date("timestamp").alias("day"), "topic").agg(
-        F.count("*").alias("messages"), F.count_distinct("headline").alias("headlines")
-    )
+    # Counted before the join, a headline that many messages carry is one row per day.
+    daily = messages.groupBy("headline", utc_date("timestamp").alias("day")).agg(F.count("*").alias("messages"))
+    tagged = daily.join(assigned.select("headline", "topic"), "headline")
+    per_topic = tagged.groupBy("day", "topic").agg(F.sum("messages").alias("messages"), F.count("*").alias("headlines"))
     day_total = F.sum("messages").over(Window.partitionBy("day"))
     return per_topic.withColumn("share", F.col("messages") / day_total)

@@ -138,7 +138,7 @@ def read_topic_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = S.feed_log_stream(
         spark, tables_dir, glob="feed_log.parquet", partitions=cores(spark)
     )
-    msgs = S.distinct_stream(source, list(M.MESSAGE_KEY))
+    msgs = S.distinct_stream(source)
     rows = msgs.select(*M.MESSAGE_KEY, "timestamp", M.value_text("value").alias("text"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:

@@ -2,10 +2,11 @@
 
 Each job takes ``(spark, tables_dir)``: it streams the ``feed_log`` files landed
 in ``tables_dir`` from the earliest offset, runs until the files present are
-drained (``availableNow``), and returns what its sink holds. The ``start_*``
-functions of :mod:`tickstream.streaming.jobs` take a folder and a trigger of the caller's and
-so resume and run continuously; with Kafka, the source is Spark's Kafka reader with
-the same column layout.
+drained (``availableNow``), and returns what its sink holds. The price, sentiment and
+monitor jobs also take a ``folder``: a later call with the same one goes on where the
+last one stopped. With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` they
+run until they are stopped. With Kafka, the source is Spark's Kafka reader with the
+same column layout.
 """
 
 from __future__ import annotations
@@ -35,18 +36,22 @@ def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_prices(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, trigger: dict = S.AVAILABLE_NOW
+) -> DataFrame:
     """Whole price job: price topic -> (symbol, price) -> append to table ``stock_prices``."""
-    root = run_folder(spark, "stream_prices")
+    root = folder or run_folder(spark, "stream_prices")
     table_dir = os.path.join(root, "stock_prices")
-    q = S.start_price_job(S.price_stream(_log_stream(spark, tables_dir)), table_dir, os.path.join(root, "checkpoint"))
-    S.await_all(q)
+    prices = S.price_stream(_log_stream(spark, tables_dir))
+    S.await_all(S.start_price_job(prices, table_dir, os.path.join(root, "checkpoint"), trigger=trigger))
     return S.read_prices(spark, table_dir)
 
 
-def stream_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sentiment_lexicon(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, trigger: dict = S.AVAILABLE_NOW
+) -> DataFrame:
     """Whole sentiment job with the word-list scorer: one row per exact headline, last write wins."""
-    root = run_folder(spark, "stream_sentiment")
+    root = folder or run_folder(spark, "stream_sentiment")
     table = S.sentiment_table(os.path.join(root, "stock_news_sentiment"))
     q = S.start_sentiment_job(
         S.headline_stream(_log_stream(spark, tables_dir)),
@@ -54,8 +59,10 @@ def stream_sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
         table,
         os.path.join(root, "rejects"),
         os.path.join(root, "checkpoint"),
+        trigger=trigger,
     )
     S.await_all(q)
+    table.compact(spark)
     return S.read_sentiment(spark, table).drop("timestamp")
 
 
@@ -91,15 +98,21 @@ def _print_lines(rows: Iterator[Row]) -> None:
         print(row.line)
 
 
-def monitor_topics(spark: SparkSession, tables_dir: str, print_lines: bool = True) -> DataFrame:
+def monitor_topics(
+    spark: SparkSession,
+    tables_dir: str,
+    print_lines: bool = True,
+    folder: str | None = None,
+    trigger: dict = S.AVAILABLE_NOW,
+) -> DataFrame:
     """Replay all three topics from the earliest offset and render every message as a line.
 
     Lines are printed where they are processed and kept in a table; a malformed message is
     rendered like any other, so it can never stop or restart the monitor.
     """
-    root = run_folder(spark, "monitor")
+    root = folder or run_folder(spark, "monitor")
     table_dir = os.path.join(root, "lines")
-    msgs = S.distinct_stream(_log_stream(spark, tables_dir).where(F.col("topic").isin(*FEED_TOPICS)), list(M.MESSAGE_KEY))
+    msgs = S.distinct_stream(_log_stream(spark, tables_dir).where(F.col("topic").isin(*FEED_TOPICS)))
     text = F.coalesce(M.value_text("value"), F.lit("null"))
     lines = msgs.select(*M.MESSAGE_KEY, F.concat(F.lit("Topic: "), F.col("topic"), F.lit(", Message: "), text).alias("line"))
 
@@ -108,7 +121,7 @@ def monitor_topics(spark: SparkSession, tables_dir: str, print_lines: bool = Tru
         if print_lines:
             spark.read.parquet(os.path.join(table_dir, f"epoch={epoch_id}")).select("line").foreachPartition(_print_lines)
 
-    q = S._start(lines, "monitor_topics", os.path.join(root, "checkpoint"), S.guarded("monitor_topics", write), S.AVAILABLE_NOW)
+    q = S._start(lines, "monitor_topics", os.path.join(root, "checkpoint"), S.guarded("monitor_topics", write), trigger)
     S.await_all(q)
     return spark.read.parquet(table_dir).drop("epoch")
 
@@ -152,7 +165,7 @@ def _run_update(spark: SparkSession, agg: DataFrame, keys: list[str], name: str)
 
 def windowed_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages per topic in five-minute event-time windows; late messages included."""
-    msgs = S.distinct_stream(_log_stream(spark, tables_dir), list(M.MESSAGE_KEY))
+    msgs = S.distinct_stream(_log_stream(spark, tables_dir))
     agg = msgs.groupBy("topic", F.window("timestamp", "5 minutes").alias("w")).agg(F.count("*").alias("messages"))
     agg = agg.select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
     return _run_update(spark, agg, ["topic", "window_start"], "windowed_message_counts")
@@ -183,8 +196,8 @@ def latest_price_per_symbol_stream(spark: SparkSession, tables_dir: str) -> Data
 
 def forum_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity sessions per community: a gap of more than thirty minutes starts a new session."""
-    posts = M.decode(M.on_topic(_log_stream(spark, tables_dir), TOPIC_POSTS), M.post_decoder())
-    posts = S.distinct_stream(posts, ["partition", "offset"]).where(F.col("subreddit").isNotNull())
+    messages = S.distinct_stream(M.on_topic(_log_stream(spark, tables_dir), TOPIC_POSTS))
+    posts = M.decode(messages, M.post_decoder()).where(F.col("subreddit").isNotNull())
     agg = posts.groupBy("subreddit", F.session_window("timestamp", "30 minutes").alias("s")).agg(
         F.count("*").alias("messages")
     )

@@ -13,22 +13,25 @@ own epoch's output, so a replayed batch never duplicates rows. A failed batch
 raises by default (Spark then does not commit it and a restart replays it), or
 under ``on_error="quarantine"`` is saved aside while the stream carries on.
 
-Landed copies of a message are removed by a streaming de-duplication whose
-watermark runs on arrival time, not event time: copies are dropped whenever
-they land within ``DEDUPE_WINDOW`` of each other, and a message that is late by
-event time is never discarded as late.
+Landed copies of a message are removed however late they land. The state holds one
+bit per message: each block of ``OFFSET_BLOCK`` offsets of a topic partition has a
+bitmap of the offsets seen, so a message that is late by event time is never
+discarded either.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickstream.functions.sentiment import lexicon_scorer
 from tickstream.functions.text import is_blank
@@ -38,17 +41,45 @@ from tickstream.sinks import tables as T
 
 log = logging.getLogger("tickstream.streaming")
 
-DEDUPE_WINDOW = "1 hour"
+#: Offsets whose copies are found together; a block's bitmap takes an eighth of this in bytes.
+OFFSET_BLOCK = 8192
 BatchHook = Callable[[DataFrame, int], None]
+BatchWriter = Callable[[DataFrame, int], None]
 
 
-def distinct_stream(df: DataFrame, keys: list[str], window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Drop landed copies (same ``keys``) that arrive within ``window`` of each other."""
-    return (
-        df.withColumn("_landed_at", F.current_timestamp())
-        .withWatermark("_landed_at", window)
-        .dropDuplicatesWithinWatermark(keys)
-        .drop("_landed_at")
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The messages of one offset block that have not come before."""
+    seen = np.zeros(OFFSET_BLOCK, bool)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+    for batch in batches:
+        place = batch["place"].to_numpy()
+        new = ~seen[place] & ~batch["place"].duplicated().to_numpy()
+        seen[place] = True
+        yield batch[new]
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def distinct_stream(log_stream: DataFrame) -> DataFrame:
+    """Each message of a topic-log stream once, by (topic, partition, offset), however late its copies land.
+
+    Numbers and times travel as text, which keeps nulls and microseconds exact in
+    Python. Messages without an offset count as copies of each other.
+    """
+    offset = F.col("offset")
+    packed = log_stream.select(
+        "topic", F.col("partition").cast("string").alias("partition"),
+        F.floor(offset / OFFSET_BLOCK).cast("string").alias("block"),
+        F.coalesce(F.pmod(offset, F.lit(OFFSET_BLOCK)), F.lit(0)).cast("int").alias("place"),
+        "key", "value", F.unix_micros("timestamp").cast("string").alias("micros"),
+    )
+    new = packed.groupBy("topic", "partition", "block").applyInPandasWithState(
+        _unseen, packed.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+    return new.select(
+        "key", "value", "topic", F.col("partition").cast("int").alias("partition"),
+        (F.col("block").cast("long") * OFFSET_BLOCK + F.col("place")).alias("offset"),
+        F.timestamp_micros(F.col("micros").cast("long")).alias("timestamp"),
     )
 
 
@@ -103,13 +134,11 @@ def feed_log_stream(
 
 def price_stream(log_stream: DataFrame) -> DataFrame:
     """Distinct price-topic messages decoded to symbol and price (price, else close)."""
-    decoded = M.decode(M.on_topic(log_stream, TOPIC_PRICES), M.price_decoder())
-    return distinct_stream(decoded, ["partition", "offset"])
+    return M.decode(distinct_stream(M.on_topic(log_stream, TOPIC_PRICES)), M.price_decoder())
 
 
 def headline_stream(log_stream: DataFrame) -> DataFrame:
-    decoded = M.decode(M.on_topic(log_stream, TOPIC_NEWS), M.headline_decoder())
-    return distinct_stream(decoded, ["partition", "offset"])
+    return M.decode(distinct_stream(M.on_topic(log_stream, TOPIC_NEWS)), M.headline_decoder())
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, sink, trigger: dict, output_mode: str = "append") -> StreamingQuery:
@@ -134,11 +163,20 @@ def start_price_job(
     on_error: str = "raise",
     quarantine_dir: str | None = None,
     before_write: BatchHook | None = None,
+    writer: BatchWriter | None = None,
 ) -> StreamingQuery:
-    """Append each micro-batch of decoded prices to the stored price table."""
+    """Append each micro-batch of decoded prices to the stored price table.
+
+    ``writer`` takes each batch and its epoch instead, for example to append it to a
+    database with :func:`tickstream.sinks.tables.jdbc_append`.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        T.append_table(batch.select("partition", "offset", "symbol", "price"), table_dir, epoch_id)
+        prices = batch.select("partition", "offset", "symbol", "price")
+        if writer is None:
+            T.append_table(prices, table_dir, epoch_id)
+        else:
+            writer(prices, epoch_id)
 
     sink = guarded(name, write, on_error, quarantine_dir, before_write)
     return _start(prices, name, checkpoint, sink, trigger)
@@ -186,15 +224,10 @@ def start_sentiment_job(
 
 
 def read_prices(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored price table, one row per message.
-
-    The stream drops landed copies that arrive within ``DEDUPE_WINDOW`` of each
-    other; a copy landing later than that is appended again, so readers key the
-    table by (partition, offset).
-    """
+    """The stored price table, one row per message."""
     from tickstream.schemas import STORED_PRICE
 
-    return T.read_appended(spark, table_dir, STORED_PRICE).dropDuplicates(["partition", "offset"])
+    return T.read_appended(spark, table_dir, STORED_PRICE)
 
 
 def read_sentiment(spark: SparkSession, table: T.KeyedTable) -> DataFrame:
