@@ -126,4 +126,6 @@ def test_history_upsert_in_two_batches_equals_one_merge(spark, tmp_path):
     merged = upsert_bar_history(spark, history, spark.createDataFrame(ids[2:], all_rows.schema))
     twice = {(r.symbol, r.date): (r.close, r.n) for r in merged.collect()}
     assert twice == once
+    repeated = upsert_bar_history(spark, history, spark.createDataFrame(ids[2:], all_rows.schema))
+    assert {(r.symbol, r.date): (r.close, r.n) for r in repeated.collect()} == once
     assert once[("A", "2024-01-03")] == (12.0, 2) and ("A", "2024-01-04") not in once

@@ -70,8 +70,9 @@ def symbol_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         return agg.select("symbol", *[(F.col("_n") if m == measure else F.lit(0)).cast("bigint").alias(m) for m in measures])
 
     classified = Q.classify_responses(QP.responses(spark, tables_dir))
-    quotes = counts(classified, F.col("symbol"), "quote_requests", F.count("*")).unionByName(
-        counts(classified.where(F.col("reason").isNull()), F.col("symbol"), "accepted_quotes", F.count("*"))
+    quotes = classified.groupBy("symbol").agg(
+        F.count("*").alias("quote_requests"), F.count_if(F.col("reason").isNull()).alias("accepted_quotes"),
+        *[F.lit(0).cast("bigint").alias(m) for m in measures[2:]],
     )
     prices = decoded_prices(spark, tables_dir).where(F.col("symbol").isNotNull())
     named = news_headlines(spark, tables_dir).select(F.explode(paren_symbols("headline")).alias("_s"))

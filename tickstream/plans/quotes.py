@@ -77,13 +77,19 @@ def upsert_bar_history(spark: SparkSession, history_dir: str, new_responses: Dat
 
     The stored table keeps, per (symbol, date), the winning entry's request time
     and id plus the entry count, so a merge only reads the table and the new
-    entries, never old responses. Each merge writes a new version folder.
+    entries, never old responses. Each merge writes a new version folder. Responses
+    that an earlier merge took in are left out, so a repeated merge changes nothing.
     """
+    last = T.latest_version(spark, history_dir)
+    merged_ids = os.path.join(history_dir, "_merged")
+    if last is not None:
+        # Ids of a merge that failed before it wrote its version do not count.
+        known = spark.read.parquet(merged_ids).where(F.col("version") <= last).select("response_id")
+        new_responses = new_responses.join(known, "response_id", "left_anti").select(*new_responses.columns)
     entries = Q.explode_daily_bars(new_responses).where(F.col("close").isNotNull())
     fresh = entries.select(
         "symbol", "date", "requested_at", "response_id", *Q.PRICE_FIELDS, "volume", F.lit(1).cast("bigint").alias("n")
     )
-    last = T.latest_version(spark, history_dir)
     if last is not None:
         stored = spark.read.parquet(os.path.join(history_dir, f"version={last}"))
         fresh = fresh.unionByName(stored.select(*fresh.columns))
@@ -93,7 +99,9 @@ def upsert_bar_history(spark: SparkSession, history_dir: str, new_responses: Dat
         .agg(F.max_by(bar, F.struct("requested_at", "response_id")).alias("b"), F.sum("n").alias("n"))
         .select("symbol", "date", "b.*", "n")
     )
-    target = os.path.join(history_dir, f"version={0 if last is None else last + 1}")
+    version = f"version={0 if last is None else last + 1}"
+    target = os.path.join(history_dir, version)
+    new_responses.select("response_id").distinct().write.mode("overwrite").parquet(os.path.join(merged_ids, version))
     merged.write.parquet(target)
     return spark.read.parquet(target)
 
