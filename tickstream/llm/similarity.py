@@ -1,11 +1,11 @@
 """Join texts whose sets of word n-grams are alike, by chosen paths.
 
 Each text is the set of its runs of five words; texts with equal sets are one class.
-A class is reduced to min-hashed tokens. From the root, it follows every path whose
-next token it holds and a hash of the path samples; the sampling rate lets similar
-classes stay together on about one path while others part at every step. Classes that
-meet at a path's end are candidates. Runs with new hashes repeat this until two classes
-at the threshold have met with the target probability.
+A class is reduced to min-hashed tokens, one per slot. In a run, the classes are split
+step by step: a hash of the path so far samples a slot, and the class goes on with the
+token it holds there. Two classes stay together at each step with a probability equal to
+their similarity. Classes that meet at a path's end are candidates. Runs with new hashes
+repeat this until two classes at the threshold have met with the target probability.
 
 Candidates are gathered into small groups, and each group is compared by brute force
 on the whole sets. Large groups are compared part against part, and only links per
@@ -34,6 +34,8 @@ WORDS, SIMILARITY, RECALL = 5, 0.8, 0.99
 SLOTS = 64
 #: Paths are as deep as it takes to leave about this many unrelated classes at one end.
 SMALL = 1_000
+#: Each step parts unrelated classes, of a similarity up to 0.2, at least this many times.
+PARTING = 5
 #: Classes compared at a time in one task.
 PART = 1_000
 
@@ -80,36 +82,41 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(signs.view(np.int64)), tokens], ["id", "sign", "tokens"])
 
 
-def survival(depth: int) -> float:
-    """Probability that two classes at the threshold share a path of this depth: a critical branching process."""
-    p = 1.0
-    for _ in range(depth):
-        p = 1 - math.exp(-p)
-    return p
+def runs_needed(depth: int) -> int:
+    """Runs after which two classes at the threshold have met with the target probability.
+
+    The share of slots that hold the same token varies around the similarity, so the
+    probability is averaged over it.
+    """
+    same = np.arange(SLOTS + 1)
+    chance = np.array([math.comb(SLOTS, m) for m in same], float) * SIMILARITY**same * (1 - SIMILARITY) ** (SLOTS - same)
+    apart = 1 - (same / SLOTS) ** depth
+    runs = 1
+    while 1 - chance @ apart**runs < RECALL:
+        runs += 1
+    return runs
 
 
 def _paths(depth: int, runs: int):
-    """All path ends of each class in every run."""
+    """The path end of each class in every run."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
+            held = whole.filter(pc.greater(pc.binary_length(whole.column("tokens")), 0))
+            for start in range(0, held.num_rows, 2000):
+                batch = held.slice(start, 2000)
                 tokens = [np.frombuffer(t, np.uint64) for t in batch.column("tokens").to_pylist()]
-                held = np.array([len(t) for t in tokens])
-                table = np.zeros((len(tokens), SLOTS), np.uint64)
-                real = np.arange(SLOTS) < held[:, None]
-                table[real] = np.concatenate([*tokens, np.zeros(0, np.uint64)])
-                rate = np.minimum(1 / (SIMILARITY * np.maximum(held, 1)), 1.0)
+                real = np.arange(SLOTS) < np.array([len(t) for t in tokens])[:, None]
+                table = np.zeros(real.shape, np.uint64)
+                table[real] = np.concatenate(tokens)
+                slots = mixed((table >> np.uint64(44)) + np.uint64(1))
                 for run in range(runs):
-                    at = np.flatnonzero(held)
-                    path = np.full(len(at), run + 1, np.uint64)
+                    path = np.full(len(tokens), run + 1, np.uint64)
                     for _ in range(depth):
-                        steps = mixed(mixed(path)[:, None] + table[at])
-                        chosen = (steps / 2.0**64 < rate[at, None]) & real[at]
-                        row, column = np.nonzero(chosen)
-                        at, path = at[row], mixed(steps[row, column])
-                    yield pa.RecordBatch.from_arrays([pa.array(path.view(np.int64)), batch.column("id").take(pa.array(at))], ["path", "id"])
+                        order = np.where(real, mixed(path[:, None] + slots), np.iinfo(np.uint64).max)
+                        token = np.take_along_axis(table, order.argmin(axis=1)[:, None], axis=1)[:, 0]
+                        path = mixed(mixed(path) + token)
+                    yield pa.RecordBatch.from_arrays([pa.array(path.view(np.int64)), batch.column("id")], ["path", "id"])
 
     return follow
 
@@ -170,10 +177,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_classes, "id long, sign long, tokens binary"), "similar-sets")
     classes = stored(signed.groupBy("sign").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")), "similar-classes")
-    depth = max(2, math.ceil(math.log(max(1, classes.count()) / SMALL, 4)) if classes.count() > SMALL else 2)
-    runs = math.ceil(math.log(1 - RECALL) / math.log(1 - survival(depth)))
-
-    ends = stored(classes.select("id", "tokens").mapInArrow(_paths(depth, runs), "path long, id long"), "similar-paths")
+    depth = max(2, math.ceil(math.log(max(1, classes.count()) / SMALL, PARTING)))
+    ends = stored(classes.select("id", "tokens").mapInArrow(_paths(depth, runs_needed(depth)), "path long, id long"), "similar-paths")
     met = ends.groupBy("path").agg(F.min("id").alias("dst"), F.max("id").alias("last")).where("dst < last").drop("last")
     candidates = ends.join(met, "path").select(F.col("id").alias("src"), "dst").distinct()
     groups = stored(components(candidates, run_folder(spark, "similar-candidates")), "similar-groups")
