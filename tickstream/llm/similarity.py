@@ -184,7 +184,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = stored(components(candidates, run_folder(spark, "similar-candidates")), "similar-groups")
     parts = groups.groupBy("component").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
 
-    member = groups.join(parts, "component").withColumnRenamed("vertex", "id")
+    # Written, its size is known: while it is small, Spark sends it to the texts instead of shuffling them.
+    member = stored(groups.join(parts, "component").withColumnRenamed("vertex", "id"), "similar-members")
     sets = rows.join(member, "id").select("id", "component", "parts", "text").mapInArrow(
         _sets, "id long, component long, parts int, runs binary"
     )
