@@ -1,25 +1,23 @@
 """Headline sentiment scorers.
 
-Two scorers share one interface, ``score(df, text_col) -> df`` with
-``positives``, ``negatives`` and ``sentiment`` added:
-
-* the word-list scorer, a native expression over a sentiment lexicon table:
-  lower-case the text, split it into maximal runs of letters a-z, count tokens
-  of each polarity (every occurrence counts) and label ``POSITIVE`` when
-  positives >= negatives, else ``NEGATIVE``;
-* a model scorer, an iterator Pandas UDF around a caller-supplied model loader,
-  for transformer-style classifiers. The model loads once per Python worker and
-  scores Arrow batches, never one row at a time.
-
-Blank text (NULL, empty or all white space) gets NULL counts and a NULL label.
+Each scorer is made from a table and is a function ``(df, text_col) -> df`` that adds
+``sentiment`` with native expressions:
+
+* the word-list scorer lower-cases the text, splits it into maximal runs of letters
+  a-z, counts tokens of each polarity (every occurrence counts) and labels
+  ``POSITIVE`` when positives >= negatives, else ``NEGATIVE``; it adds both counts;
+* the model scorer applies a small pretrained attention classifier and adds the
+  ``probability`` of a positive text.
+
+Blank text (NULL, empty or all white space) gets NULL in all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ from tickstream.functions.text import is_blank, letter_tokens
 POSITIVE = "POSITIVE"
 NEGATIVE = "NEGATIVE"
 
+
 def label(positives: Column, negatives: Column) -> Column:
     """Ties and texts without any lexicon word are positive."""
     return F.when(positives >= negatives, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
@@ -76,25 +75,40 @@ def score_with_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame) -> Data
     return lexicon_scorer(lexicon)(df, text_col)
 
 
-def model_scorer(loader: Callable[[], Callable[[list[str]], list[dict]]], batch_size: int = 64):
-    """Build an iterator Pandas UDF that labels text with a model.
+def _dot(left: list[float], right: list[float]) -> float:
+    return sum(x * y for x, y in zip(left, right))
 
-    ``loader()`` runs once per Python worker and returns a callable taking a list
-    of texts and returning one ``{"label": ...}`` dict per text (the shape of a
-    transformer ``pipeline("sentiment-analysis")``). Blank texts get NULL.
+
+def model_scorer(model: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """Resolve a pretrained attention classifier once into a scorer that runs inside the plan.
+
+    ``model`` has a ``vector`` per ``token``. A text is ``[CLS]`` and its words, words
+    without a row counting as ``[UNK]``. Their vectors are averaged with softmax
+    weights, the products with ``[QUERY]``, and the product of the average with
+    ``[OUTPUT]`` is the logit of a positive text. Each word's share of both sums is
+    fixed, so the plan only adds up two numbers per word.
     """
+    # A vocabulary, which does not grow with the data.
+    vectors = {r.token: r.vector for r in model.select("token", "vector").collect()}
+    query, output = vectors.pop("[QUERY]"), vectors.pop("[OUTPUT]")
+    shares = {}
+    for token, vector in vectors.items():
+        weight = math.exp(_dot(query, vector))
+        shares[token] = F.struct(F.lit(weight).alias("weight"), F.lit(weight * _dot(output, vector)).alias("logit"))
+    start, unknown = shares.pop("[CLS]"), shares.pop("[UNK]")
+
+    def score(df: DataFrame, text_col: str) -> DataFrame:
+        known = F.create_map(*[c for token, share in shares.items() for c in (F.lit(token), share)]) if shares else None
+        share = (lambda t: F.coalesce(F.try_element_at(known, t), unknown)) if shares else (lambda t: unknown)
+
+        def add(total: Column, token: Column) -> Column:
+            more = share(token)
+            return F.struct((total.weight + more.weight).alias("weight"), (total.logit + more.logit).alias("logit"))
+
+        logit = F.aggregate(letter_tokens(F.col(text_col)), start, add, lambda total: total.logit / total.weight)
+        return (
+            df.withColumn("probability", F.when(~is_blank(text_col), 1 / (1 + F.exp(-logit))))
+            .withColumn("sentiment", F.when(F.col("probability") >= 0.5, POSITIVE).when(F.col("probability") < 0.5, NEGATIVE))
+        )
 
-    @F.pandas_udf("string")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = loader()
-        for texts in batches:
-            out = pd.Series([None] * len(texts), index=texts.index, dtype="object")
-            mask = texts.notna() & (texts.str.strip() != "")
-            todo = texts[mask].tolist()
-            labels: list[str] = []
-            for start in range(0, len(todo), batch_size):
-                labels.extend(p["label"] for p in model(todo[start : start + batch_size]))
-            out[mask] = labels
-            yield out
-
-    return classify
+    return score

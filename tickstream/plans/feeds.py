@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.functions.time import parse_iso_date
+from tickstream.operators import bars as B
 from tickstream.operators import messages as M
 from tickstream.operators import news as N
 from tickstream.operators import posts as PO
@@ -113,3 +115,32 @@ def rejects_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(news.select(F.lit("news").alias("feed"), "*"))
         .unionByName(posts.select(F.lit("posts").alias("feed"), "received", "rejected", "emitted"))
     )
+
+
+def daily_symbol_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price, return, news sentiment and forum mentions per symbol and day, written as a table.
+
+    The feeds are put below each other and combined by one aggregate, so a day that
+    only one of them knows is kept.
+    """
+    from tickstream.plans.headlines import symbol_news_sentiment_daily
+
+    root = run_folder(spark, "daily_symbol_mart")
+    history_dir, mart_dir = os.path.join(root, "history"), os.path.join(root, "mart")
+    # Bars and returns both read the merged history: write it once.
+    QP.bar_history(spark, tables_dir).select("symbol", "date", "close", "volume").write.parquet(history_dir)
+    history = spark.read.parquet(history_dir)
+    day = parse_iso_date("date").alias("day")
+    feeds = [
+        history.select("symbol", day, "close", "volume"),
+        B.daily_returns(history).select("symbol", day, "ret"),
+        symbol_news_sentiment_daily(spark, tables_dir).withColumnRenamed("messages", "headlines"),
+        PP.ticker_mentions(spark, tables_dir).select("symbol", "day", "posts"),
+    ]
+    rows = feeds[0]
+    for feed in feeds[1:]:
+        rows = rows.unionByName(feed, allowMissingColumns=True)
+    known = [F.max(c).alias(c) for c in ("close", "volume", "ret")]
+    counted = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("headlines", "positive", "negative", "posts")]
+    rows.where(F.col("day").isNotNull()).groupBy("symbol", "day").agg(*known, *counted).write.parquet(mart_dir)
+    return spark.read.parquet(mart_dir)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.functions.sentiment import score_with_lexicon
+from tickstream.functions.sentiment import model_scorer, score_with_lexicon
 from tickstream.functions.text import cashtags, is_blank
 from tickstream.functions.time import utc_date, utc_hour
 from tickstream.operators import bars as B
 from tickstream.operators import headlines as H
 from tickstream.operators import messages as M
 from tickstream.plans import quotes as QP
+from tickstream.plans.news import articles
 from tickstream.plans.topics import feed_log
 from tickstream.sources.landed import read_table
 
@@ -47,6 +48,21 @@ def symbol_news_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFra
     return H.symbol_sentiment_daily(labelled_headlines(spark, tables_dir))
 
 
+def classify_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label of every distinct headline, ingested or on the news topic, by the pretrained classifier."""
+    ingested = articles(spark, tables_dir).select(F.col("title").alias("headline"))
+    texts = H.non_blank(ingested.union(headlines(spark, tables_dir).select("headline"))).distinct()
+    return model_scorer(read_table(spark, tables_dir, "sentiment_model"))(texts, "headline")
+
+
+def sentiment_model_vs_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct headlines of the news topic get each pair of labels from the classifier and the word list."""
+    texts = H.non_blank(headlines(spark, tables_dir)).select("headline").distinct()
+    by_model = model_scorer(read_table(spark, tables_dir, "sentiment_model"))(texts, "headline")
+    both = score_with_lexicon(by_model.withColumnRenamed("sentiment", "model"), "headline", lexicon(spark, tables_dir))
+    return both.groupBy("model", F.col("sentiment").alias("lexicon")).agg(F.count("*").alias("headlines"))
+
+
 def headline_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.case_variants(headlines(spark, tables_dir))
 

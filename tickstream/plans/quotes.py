@@ -183,6 +183,11 @@ def bar_history_gaps(spark: SparkSession, tables_dir: str, min_gap_days: int = 5
     return B.history_gaps(bar_history(spark, tables_dir), min_gap_days)
 
 
+def symbol_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk figures of each symbol: volatility, bad-day return and deepest fall from a peak."""
+    return B.risk_profile(bar_history(spark, tables_dir))
+
+
 def symbol_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return correlations among the 20 most-covered symbols.
 

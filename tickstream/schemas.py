@@ -69,6 +69,7 @@ HEADER = _struct(("key", StringType()), ("value", BinaryType()))
 PUBLISHED_TOPIC_LOG = StructType(TOPIC_LOG.fields + [StructField("headers", ArrayType(HEADER), True)])
 
 SENTIMENT_LEXICON = _struct(("term", StringType()), ("polarity", StringType()))
+SENTIMENT_MODEL = _struct(("token", StringType()), ("vector", ArrayType(DoubleType())))
 
 LANDED_SCHEMAS = {
     "quote_responses": QUOTE_RESPONSES,
@@ -76,6 +77,7 @@ LANDED_SCHEMAS = {
     "post_listings": POST_LISTINGS,
     "feed_log": TOPIC_LOG,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "sentiment_model": SENTIMENT_MODEL,
 }
 
 # Records the producer publishes, one JSON object per message.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.frames import cores
+from tickstream.functions.sentiment import lexicon_scorer, model_scorer
 from tickstream.functions.time import parse_utc_instant
 from tickstream.operators import messages as M
 from tickstream.schemas import FEED_TOPICS, TOPIC_POSTS, TOPIC_PRICES
@@ -47,25 +48,37 @@ def stream_prices(
     return S.read_prices(spark, table_dir)
 
 
-def stream_sentiment_lexicon(
-    spark: SparkSession, tables_dir: str, folder: str | None = None, trigger: dict = S.AVAILABLE_NOW
-) -> DataFrame:
-    """Whole sentiment job with the word-list scorer: one row per exact headline, last write wins."""
+def _sentiment_job(spark: SparkSession, tables_dir: str, folder: str | None, trigger: dict, words: str, scorer) -> DataFrame:
     root = folder or run_folder(spark, "stream_sentiment")
     table = S.sentiment_table(os.path.join(root, "stock_news_sentiment"))
     q = S.start_sentiment_job(
         S.headline_stream(_log_stream(spark, tables_dir)),
-        read_table(spark, tables_dir, "sentiment_lexicon"),
+        read_table(spark, tables_dir, words),
         table,
         os.path.join(root, "rejects"),
         os.path.join(root, "checkpoint"),
         trigger=trigger,
+        scorer=scorer,
     )
     S.await_all(q)
     table.compact(spark)
     return S.read_sentiment(spark, table).drop("timestamp")
 
 
+def stream_sentiment(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, trigger: dict = S.AVAILABLE_NOW
+) -> DataFrame:
+    """Whole sentiment job with the pretrained classifier: one row per exact headline, last write wins."""
+    return _sentiment_job(spark, tables_dir, folder, trigger, "sentiment_model", model_scorer)
+
+
+def stream_sentiment_lexicon(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, trigger: dict = S.AVAILABLE_NOW
+) -> DataFrame:
+    """Whole sentiment job with the word-list scorer: one row per exact headline, last write wins."""
+    return _sentiment_job(spark, tables_dir, folder, trigger, "sentiment_lexicon", lexicon_scorer)
+
+
 def run_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the price and sentiment jobs together until either ends; report each sink's size."""
     root = run_folder(spark, "feed_service")

@@ -191,7 +191,7 @@ def sentiment_table(path: str) -> T.KeyedTable:
 
 def start_sentiment_job(
     headlines: DataFrame,
-    lexicon: DataFrame,
+    words: DataFrame,
     table: T.KeyedTable,
     rejects_dir: str,
     checkpoint: str,
@@ -200,15 +200,16 @@ def start_sentiment_job(
     on_error: str = "raise",
     quarantine_dir: str | None = None,
     before_write: BatchHook | None = None,
+    scorer: Callable[[DataFrame], Callable[[DataFrame, str], DataFrame]] = lexicon_scorer,
 ) -> StreamingQuery:
-    """Label headlines with the word list and upsert one row per exact headline.
+    """Label headlines and upsert one row per exact headline.
 
-    The lexicon is read once when the job starts. Blank headlines are written
+    ``scorer`` makes the scorer from ``words``, a word list or model, once when the job starts. Blank headlines are written
     to ``rejects_dir`` for the epoch instead of the keyed table. The batch feeds
     two writes, so it is persisted for the duration of the sink instead of being
     read and decoded twice.
     """
-    score = lexicon_scorer(lexicon)
+    score = scorer(words)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         blank = is_blank("headline")
