@@ -147,6 +147,14 @@ def test_top_k_over_odd_vectors(spark):
     assert {r.query_id for r in got} == {0, 10, 20, 30}
 
 
+def test_top_k_over_repeated_ids(spark):
+    """Copies of the query and of its neighbours take no place among the best."""
+    rows = [(i, [float(i), 1.0]) for i in range(60)] + [(50, [50.0, 1.0])] * 8 + [(59, [59.0, 1.0])] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = topk.search(table, F.col("vec_id") == 50, 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 59), (2, 58), (3, 57), (4, 56), (5, 55)]
+
+
 def test_surrogates_across_documents(spark):
     """Invented addresses: the same one stays the same, different ones stay different."""
     texts = [f"from 10.0.{i % 50}.1 to user{i % 50}@mail.example.com" for i in range(200)] + [None, "", "nothing 12"]

@@ -84,11 +84,19 @@ class ImpactIndex:
         self.levels = np.take_along_axis(levels.T, self.postings, axis=1)
 
     def best(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
-        """The ``k`` highest (score, id), equal scores by smaller id, without ``own_id``."""
-        possible = self.possible(query, k + 1)
-        scores, ids = self.vectors[possible] @ query, self.ids[possible]
-        scores, ids = scores[ids != own_id], ids[ids != own_id]
-        return [(int(scores[i]), int(ids[i])) for i in np.lexsort((ids, -scores))[:k]]
+        """The ``k`` highest (score, id) of different ids, equal scores by smaller id, without ``own_id``."""
+        own = int(np.count_nonzero(self.ids == own_id))
+        others = k
+        while True:
+            possible = self.possible(query, others + own)
+            possible = possible[self.ids[possible] != own_id]
+            scores, ids = self.vectors[possible] @ query, self.ids[possible]
+            # Only so many are sure to be the best; copies among them leave room for further ids.
+            order = np.lexsort((ids, -scores))[:others]
+            first = np.sort(np.unique(ids[order], return_index=True)[1])[:k]
+            if len(first) == k or others + own >= len(self.ids):
+                return [(int(scores[i]), int(ids[i])) for i in order[first]]
+            others *= 2
 
     def possible(self, query: np.ndarray, k: int) -> np.ndarray:
         """Positions of all vectors that can be among the ``k`` best."""
@@ -131,10 +139,11 @@ def search(rows: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", ve
     The score is the whole-number inner product; ties go to the smaller id. Every
     block of queries meets every index block once and leaves ``k`` rows per query.
     A table without usable vectors gives no rows. Vectors that share an id count as
-    one vector's copies: none is a result for a query of that id.
+    one vector's copies: none is a result for a query of that id, another query meets
+    the id once with its best score, and the least of them is the id's only query.
     """
     vectors = whole_vectors(rows, id_col, vector_col)
-    queries = whole_vectors(rows.where(is_query), id_col, vector_col)
+    queries = whole_vectors(rows.where(is_query), id_col, vector_col).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     index, blocks = _numbered(_packed(vectors, INDEX_ROWS), "impact-index")
     asked = stored(_packed(queries, QUERY_ROWS), "impact-queries").select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.col("dims").alias("query_dims"),
@@ -156,5 +165,7 @@ def search(rows: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", ve
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = asked.join(index, "block").repartition("block", "query_ids").mapInPandas(answer, "query_id long, vec_id long, score long")
+    # Copies of a vector may lie in several blocks.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
