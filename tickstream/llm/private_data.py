@@ -27,6 +27,28 @@ LETTER = r"[^\W\d_]"
 #: Titles before a name, by gender.
 FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа|госпожа"
 MALE = "Mr|Herr|Monsieur|Sr|Señor|г-н|господин"
+UPPER = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+#: A name: initials, capitalised words and the particles between them, as many as there are.
+PART = rf"(?:{UPPER}(?:['’]{UPPER})?{LETTER}+|{UPPER}\b\.?)"
+PARTICLE = r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|du|la|le|las|los|ten|ter|y|e) |d['’])"
+NAME = rf"{PARTICLE}{{0,3}}{PART}(?:(?:[ -]|(?<=\.)-?){PARTICLE}{{0,3}}{PART})*"
+
+#: What may stand between two digits of a phone number.
+GAP = r"(?:[ ./\u00a0\u202f-]| ?\(|\) ?)?"
+#: Phone numbers with a country code; where a country's numbers have one length, no digit beyond it is taken.
+ABROAD = "|".join(
+    rf"(?:\+|\b00){code}(?:{GAP}\(0\))?(?:{GAP}\d){{{digits}}}(?!\d)"
+    for code, digits in {"1": "10", "33": "9", "34": "9", r"[1-9]": "7,14"}.items()
+)
+#: Groupings within a country: North America, France, Germany, Spain.
+INLAND = "|".join([
+    r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"[2-9]\d\d [2-9]\d\d[ .-]\d{4}",
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))\d{3,5}(?:[ -]?\d{2,5}){1,2}",
+    r"[6-9]\d\d(?: \d\d){3}", r"[89]\d \d{3} \d\d \d\d",
+])
+#: After such a word, any grouping is a phone number.
+CALL = "tel|tél|téléphone|telefon|telefono|teléfono|phone|mobile|móvil|portable|handy|fax|тел|телефон"
 
 #: Kinds of entities and their patterns, in order of precedence. Of a pattern with a group, the group is the entity.
 PATTERNS = {
@@ -35,14 +57,14 @@ PATTERNS = {
     "access_key": r"\bA[KS]IA[0-9A-Z]{16}\b",
     "address": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\w+])(?:{ABROAD}|(?:{INLAND})(?!\d)|(?i:{CALL})\b[.:]{{0,2}} ?((?:{ABROAD}|{INLAND}|\(?\d(?:{GAP}\d){{6,11}})(?!\d)))",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "female": rf"\b(?:{FEMALE})\.?\s({LETTER}+(?:[ -]{LETTER}+)?)",
-    "male": rf"\b(?:{MALE})\.?\s({LETTER}+(?:[ -]{LETTER}+)?)",
+    "female": rf"\b(?:{FEMALE})\b\.?\s({NAME})",
+    "male": rf"\b(?:{MALE})\b\.?\s({NAME})",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 #: A text without any of these holds no entity.
-HINT = re.compile(rf"[@=:]|\d{{3}}|\d\.\d|A[KS]IA|\b(?:{FEMALE}|{MALE})\b")
+HINT = re.compile(rf"[@=:]|\d{{3}}|\d[ ./()\u00a0\u202f-]{{1,2}}\d|A[KS]IA|\b(?:{FEMALE}|{MALE})\b")
 
 #: Syllables of surrogate names, and the endings that mark gender, by script.
 SYLLABLES = {
@@ -70,8 +92,8 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
             continue
         if kind in ("female", "male"):
             words = [w for w in re.finditer(LETTER + "+", text[start:end]) if w[0][0].isupper()]
-            kinds = [kind, "surname"] if len(words) > 1 else ["surname"]
-            found += [(start + w.start(), start + w.end(), k) for w, k in zip(words, kinds)]
+            kinds = [kind] * (len(words) - 1) + ["surname"]
+            found += [(start + w.start(), start + w.end(), k if len(w[0]) > 1 else "initial") for w, k in zip(words, kinds)]
         else:
             found.append((start, end, kind))
     names = {text[a:b]: k for a, b, k in found if k in ("female", "male", "surname")}
@@ -94,6 +116,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     draw = random.Random(hashlib.blake2b(f"{kind}\0{value}\0{attempt}".encode(), key=key).digest())
     if kind in ("female", "male", "surname"):
         return _name(draw, kind, value, attempt)
+    if kind == "initial":
+        return _initial(key, value)
     if kind == "address":
         return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     if kind == "email":
@@ -103,15 +127,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return value[:4] + "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in value[4:])
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
         return "".join(draw.choice("0123456789abcdef") for _ in value)
-    if kind == "phone" and value.startswith("+"):
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
+    country = ""
+    if kind == "phone" and (code := re.match(r"(?:\+|00)(?:\d{1,3}(?=\D)|33|34|49|\d)(?:.?\(0\))?|\(?0", value)):
+        country = code[0]
         value = value[len(country) :]
-    else:
-        country = ""
     new = _alike(draw, value)
     if kind == "phone":
+        # The first digit tells mobile from fixed lines in some countries.
+        new = value[0] + new[1:]
         # No subscriber has a number of exchange 555.
-        return country + re.sub(r"\d{3}([ .-]\d{4})$", r"555\1", new)
+        return country + re.sub(r"(?<!\d)\d{3}([ .-]\d{4})$", r"555\1", new)
     if kind == "card":
         new = value[0] + new[1:]
         last = max(i for i, c in enumerate(new) if c.isdigit())
@@ -133,6 +158,15 @@ def _alike(draw: random.Random, value: str) -> str:
     return "".join(out)
 
 
+def _initial(key: bytes, value: str) -> str:
+    """Another initial of the same script. There are too few to draw until none clash, so each takes the next in a keyed order."""
+    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "".join(c for c in UPPER[1:-1] if c > "Z")):
+        if value in letters:
+            order = random.Random(hashlib.blake2b(letters.encode(), key=key).digest()).sample(letters, len(letters))
+            return order[(order.index(value) + 1) % len(order)]
+    raise ValueError(f"not an initial: {value!r}")
+
+
 def _name(draw: random.Random, kind: str, value: str, attempt: int) -> str:
     script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"
     stem = "".join(draw.choice(SYLLABLES[script]) for _ in range(2 + attempt // 2))
@@ -160,7 +194,8 @@ def assign(found: DataFrame, key: bytes) -> DataFrame:
         # The entity that has drawn least often keeps a surrogate that several have drawn.
         turn = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "kind", "value"))
         judged = table.withColumn("turn", turn).join(real.withColumn("real", F.lit(True)), "surrogate", "left")
-        judged = stored(judged.withColumn("clash", (F.col("turn") > 1) | F.col("real").isNotNull()), "surrogate-clashes")
+        clash = (F.col("kind") != "initial") & ((F.col("turn") > 1) | F.col("real").isNotNull())
+        judged = stored(judged.withColumn("clash", clash), "surrogate-clashes")
         if judged.where("clash").isEmpty():
             return table.select("kind", "value", "surrogate")
         again = judged.where("clash").withColumn("attempt", F.col("attempt") + 1)
