@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -94,6 +95,22 @@ def test_similar_texts(docs, empty):
     assert {0, 3, 6, 14} <= kept and not {1, 4, 7, 11, 12, 13} & kept
 
 
+def test_shared_passages_do_not_chain_texts(spark, monkeypatch):
+    """Made-up texts that share a passage meet at small ends only, and every link among them is found once."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{words('shared', 60)} {words(f'own{i // 2}x', 100)}" + " more" * (i % 2) for i in range(400)]
+    classes = spark.createDataFrame(list(enumerate(texts)), "id long, text string").mapInArrow(
+        similarity._classes, "id long, sign long, tokens binary"
+    )
+    ends = similarity._meetings(classes, small=20, part=1)
+    assert max(r["count"] for r in ends.groupBy("path").count().collect()) <= 40
+    # The join compares these ends, cut into parts of about 10.
+    cut = ends.withColumn("parts", F.ceil(F.count("*").over(Window.partitionBy("path")) / 10).cast("int"))
+    monkeypatch.setattr(similarity, "_meetings", lambda classes: cut)
+    got = similarity.join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == 400 and all((r.class_id, r.links) == (r.doc_id // 2 * 2, 1) for r in got)
+
+
 def test_mix_meets_targets(spark, docs, empty):
     many = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 40).cast("int")).alias("text"),

@@ -7,15 +7,19 @@ token it holds there. Two classes stay together at each step with a probability
 their similarity. Classes that meet at a path's end are candidates. Runs with new hashes
 repeat this until two classes at the threshold have met with the target probability.
 
-Candidates are gathered into small groups, and each group is compared by brute force
-on the whole sets. Large groups are compared part against part, and only links per
-class and one edge per linked class leave a task, never all pairs.
+The classes at one path end are compared by brute force on the whole sets. Those that
+meet at an overfull end follow longer paths, until their ends are small too. Only where
+classes are so alike that longer paths would cost more than they part, an overfull end
+is compared part against part. Two classes that share several ends are compared at all of
+them but counted at the first. Only links per class and one edge per linked class leave
+a task, never all pairs, and classes are joined by these verified links alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,8 @@ SMALL = 1_000
 PARTING = 5
 #: Classes compared at a time in one task.
 PART = 1_000
+#: Classes of an overfull end that tell how alike all of them are.
+SAMPLE = 64
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -82,8 +88,8 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(signs.view(np.int64)), tokens], ["id", "sign", "tokens"])
 
 
-def runs_needed(depth: int) -> int:
-    """Runs after which two classes at the threshold have met with the target probability.
+def runs_needed(depth: int, missed: float = 1 - RECALL) -> int:
+    """Runs after which two classes at the threshold have not met with at most the probability ``missed``.
 
     The share of slots that hold the same token varies around the similarity, so the
     probability is averaged over it.
@@ -91,10 +97,25 @@ def runs_needed(depth: int) -> int:
     same = np.arange(SLOTS + 1)
     chance = np.array([math.comb(SLOTS, m) for m in same], float) * SIMILARITY**same * (1 - SIMILARITY) ** (SLOTS - same)
     apart = 1 - (same / SLOTS) ** depth
-    runs = 1
-    while 1 - chance @ apart**runs < RECALL:
-        runs += 1
-    return runs
+    few, many = 0, 1
+    while chance @ apart**many > missed:
+        few, many = many, 2 * many
+        if many > 1 << 40:
+            break
+    while many - few > 1:
+        half = (few + many) // 2
+        few, many = (half, many) if chance @ apart**half > missed else (few, half)
+    return many
+
+
+def deeper(size: int, share: float, depth: int, missed: float, small: int = SMALL, part: int = PART) -> int:
+    """Further steps that make an overfull end small, or 0 if it is cheaper to compare it as it is.
+
+    ``share`` is the mean similarity of its classes. A longer path costs a copy of
+    each set in every run, a comparison part against part one for every part.
+    """
+    steps = max(1, math.ceil(math.log(size / small) / -math.log(min(max(share, 1 / SLOTS), 0.999))))
+    return steps if runs_needed(depth + steps, missed) < size / part else 0
 
 
 def _paths(depth: int, runs: int):
@@ -111,7 +132,7 @@ def _paths(depth: int, runs: int):
                 table[real] = np.concatenate(tokens)
                 slots = mixed((table >> np.uint64(44)) + np.uint64(1))
                 for run in range(runs):
-                    path = np.full(len(tokens), run + 1, np.uint64)
+                    path = np.full(len(tokens), (depth << 32) + run + 1, np.uint64)
                     for _ in range(depth):
                         order = np.where(real, mixed(path[:, None] + slots), np.iinfo(np.uint64).max)
                         token = np.take_along_axis(table, order.argmin(axis=1)[:, None], axis=1)[:, 0]
@@ -126,7 +147,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, runs = shingles(pa.chunked_array([piece.column("text")]))
         ends = (np.searchsorted(owner, np.arange(piece.num_rows + 1)) * 8).astype(np.int32)
         sets = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(runs.tobytes())])
-        yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("component"), piece.column("parts"), sets], ["id", "component", "parts", "runs"])
+        yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("ends"), sets], ["id", "ends", "runs"])
+
+
+def _share(table: pa.Table) -> pa.Table:
+    """The mean similarity of some classes of one path end, by their tokens."""
+    tokens = np.sort(np.concatenate([np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]))
+    times = np.unique(tokens, return_counts=True)[1].astype(float)
+    slots = np.unique(tokens >> np.uint64(44), return_counts=True)[1].astype(float)
+    share = float((times * (times - 1)).sum() / max((slots * (slots - 1)).sum(), 1))
+    return pa.table({"path": table.column("path").slice(0, 1), "size": table.column("size").slice(0, 1), "share": [share]})
 
 
 def links(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -146,8 +176,22 @@ def links(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     return common >= SIMILARITY * union - 1e-3
 
 
+def _least(alike: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least id that links lead to from each class of both sides."""
+    far = np.iinfo(np.int64).max
+    while True:
+        nearer = np.minimum(left, np.where(alike, right, far).min(axis=1))
+        others = np.minimum(right, np.where(alike, nearer[:, None], far).min(axis=0))
+        if (nearer == left).all() and (others == right).all():
+            return left, right
+        left, right = nearer, others
+
+
 def _compare(table: pa.Table) -> pa.Table:
-    """Count the links of the classes in one group, and name the least linked class of each."""
+    """Count the links of the classes at one path end, and name the least class that each is led to.
+
+    Pairs that share an earlier end are left to it.
+    """
     ids = table.column("id").to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in table.column("runs").to_pylist()]
     part, first, second = (table.column(c).to_numpy() for c in ("part", "first", "second"))
@@ -155,16 +199,50 @@ def _compare(table: pa.Table) -> pa.Table:
     out_ids, out_links, out_least = [], [], []
     if len(left) and len(right):
         alike = links([sets[i] for i in left], [sets[i] for i in right]) & (ids[left][:, None] != ids[right])
-        sides = [(left, right, alike)] + ([(right, left, alike.T)] if first[0] != second[0] else [])
-        for own, other, found in sides:
+        path, ends = table.column("path")[0].as_py(), table.column("ends").to_pylist()
+        earlier: dict[int, tuple[list[int], list[int]]] = {}
+        for side, members in enumerate((left, right)):
+            for place, i in enumerate(members):
+                for end in ends[i]:
+                    if end["path"] < path:
+                        earlier.setdefault(end["path"], ([], []))[side].append(place)
+        for rows, columns in earlier.values():
+            alike[np.ix_(rows, columns)] = False
+        least = _least(alike, ids[left], ids[right])
+        sides = [(left, alike, least[0])] + ([(right, alike.T, least[1])] if first[0] != second[0] else [])
+        for own, found, led in sides:
             some = found.any(axis=1)
             out_ids.append(ids[own][some])
             out_links.append(found.sum(axis=1)[some])
-            out_least.append(np.where(found, ids[other], np.iinfo(np.int64).max).min(axis=1)[some])
+            out_least.append(led[some])
     join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
     return pa.table({"src": join(out_ids), "links": join(out_links).astype(np.int64), "dst": join(out_least)})
 
 
+def _meetings(classes: DataFrame, small: int = SMALL, part: int = PART) -> DataFrame:
+    """The path ends where classes meet and are to be compared: id, path and parts."""
+    depth, missed = max(2, math.ceil(math.log(max(1, classes.count()) / small, PARTING))), (1 - RECALL) / 2
+    walking, settled = classes.select("id", "tokens"), []
+    while True:
+        ends = stored(walking.mapInArrow(_paths(depth, runs_needed(depth, missed)), "path long, id long"), "similar-paths")
+        sizes = ends.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        # Ends with the same members are one.
+        met = stored(sizes.where("size > 1").groupBy("least", "members", "size").agg(F.min("path").alias("path")), "similar-ends")
+        full = met.where(F.col("size") > small)
+        some = ends.join(full, "path").where(F.expr(f"pmod(xxhash64(id, path), greatest(1, size div {SAMPLE})) = 0"))
+        shares = some.join(walking, "id").select("path", "size", "tokens").groupBy("path").applyInArrow(_share, "path long, size long, share double")
+        further = F.udf(lambda size, share, depth=depth, missed=missed: deeper(size, share, depth, missed / 2, small, part), "int")
+        split = stored(shares.withColumn("steps", further("size", "share")).where("steps > 0"), "similar-overfull")
+        here = met.join(split, "path", "left_anti").withColumn("parts", F.ceil(F.col("size") / part).cast("int"))
+        settled.append(ends.join(here.select("path", "parts"), "path").select("id", "path", "parts"))
+        steps = split.agg(F.max("steps")).first()[0]
+        if steps is None:
+            return reduce(DataFrame.unionByName, settled)
+        # All that meet at an overfull end go on together, so the chance to miss a pair is that of the passes added up.
+        walking = stored(walking.join(ends.join(split, "path").select("id").distinct(), "id"), "similar-crowded")
+        depth, missed = depth + steps, missed / 2
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``copy_of``, ``class_id`` and ``links``.
 
@@ -177,25 +255,19 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_classes, "id long, sign long, tokens binary"), "similar-sets")
     classes = stored(signed.groupBy("sign").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")), "similar-classes")
-    depth = max(2, math.ceil(math.log(max(1, classes.count()) / SMALL, PARTING)))
-    ends = stored(classes.select("id", "tokens").mapInArrow(_paths(depth, runs_needed(depth)), "path long, id long"), "similar-paths")
-    met = ends.groupBy("path").agg(F.min("id").alias("dst"), F.max("id").alias("last")).where("dst < last").drop("last")
-    candidates = ends.join(met, "path").select(F.col("id").alias("src"), "dst").distinct()
-    groups = stored(components(candidates, run_folder(spark, "similar-candidates")), "similar-groups")
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    meetings = _meetings(classes)
 
     # Written, its size is known: while it is small, Spark sends it to the texts instead of shuffling them.
-    member = stored(groups.join(parts, "component").withColumnRenamed("vertex", "id"), "similar-members")
-    sets = rows.join(member, "id").select("id", "component", "parts", "text").mapInArrow(
-        _sets, "id long, component long, parts int, runs binary"
+    member = stored(meetings.groupBy("id").agg(F.collect_list(F.struct("path", "parts")).alias("ends")), "similar-members")
+    sets = rows.join(member, "id").select("id", "ends", "text").mapInArrow(
+        _sets, "id long, ends array<struct<path:long,parts:int>>, runs binary"
     )
-    # Each part meets itself and every other part once.
+    # Each part of an end meets itself and every other part once.
+    at_ends = sets.dropDuplicates(["id"]).withColumn("end", F.explode("ends")).select("id", "ends", "runs", "end.path", "end.parts")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    meets = sets.dropDuplicates(["id"]).withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meets = at_ends.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     compared = meets.withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
-    found = stored(
-        compared.groupBy("component", "first", "second").applyInArrow(_compare, "src long, links long, dst long"), "similar-links"
-    )
+    found = stored(compared.groupBy("path", "first", "second").applyInArrow(_compare, "src long, links long, dst long"), "similar-links")
     reached = components(found.select("src", "dst"), run_folder(spark, "similar-components"))
     counted = found.groupBy(F.col("src").alias("vertex")).agg(F.sum("links").alias("links"))
     linked = reached.join(counted, "vertex", "left").withColumnRenamed("vertex", "copy_of")
