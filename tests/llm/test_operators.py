@@ -83,6 +83,20 @@ def test_language_model_base_scores_and_empty_model(docs, empty):
     assert all(r.n_known == 0 and r.score == r.base_score for r in untrained)
 
 
+def test_language_model_spreads_a_frequent_word(spark):
+    """A word with many successors lies in several tries, and the scores stay the same."""
+    texts = [" ".join(f"the w{(i * 7 + j * j) % 300}" for j in range(40)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole, parts = (language_model.train(docs, part_share=share, sample=1.0) for share in (1.0, 0.02))
+    largest = [max(len(r.trie) for r in m.select("trie").collect()) for m in (whole, parts)]
+    assert largest[1] < largest[0] / 2
+    scores = [{r.doc_id: r for r in language_model.score(docs, m).collect()} for m in (whole, parts)]
+    for i in range(60):
+        one, other = (s[i] for s in scores)
+        assert (one.n_tokens, one.n_known, one.base_score) == (other.n_tokens, other.n_known, pytest.approx(other.base_score))
+        assert one.score == pytest.approx(other.score, rel=0.02)
+
+
 def test_similar_texts(docs, empty):
     got = {r.doc_id: r for r in similarity.join_similar(docs).collect()}
     assert len(got) == len(TEXTS)
