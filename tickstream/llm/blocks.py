@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 
 #: Texts of a block, in bytes. A longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
+#: Texts whose words are held at a time, in bytes. Splitting them takes about 25 times as much memory.
+PIECE_BYTES = 1 << 20
 
 SCHEMA = "block long, docs binary"
 
@@ -29,14 +31,14 @@ def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
 
 
-def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most a block of texts, or one longer text, and 10,000 rows."""
+def pieces(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``size`` bytes of texts, or one longer text, and 10,000 rows."""
     for batch in batches:
         upto = np.cumsum(text_bytes(batch), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = upto[start - 1] if start else 0
-            end = int(np.searchsorted(upto, before + BLOCK_BYTES, side="right"))
+            end = int(np.searchsorted(upto, before + size, side="right"))
             end = min(max(end, start + 1), start + 10_000)
             yield batch.slice(start, end - start)
             start = end
@@ -101,3 +103,17 @@ def words(texts: pa.ChunkedArray, end: str | None = None) -> tuple[np.ndarray, p
         return np.zeros(0, np.int32), pa.array([], pa.string()), np.zeros(0, np.int64)
     encoded = pa.chunked_array(found).combine_chunks().dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary, np.concatenate(counts)
+
+
+def folded(batches: Iterator[pa.RecordBatch], kept: bytes) -> Iterator[pa.RecordBatch]:
+    """Lower A-Z in the texts, the last column, and blank every ASCII character but those in ``kept``.
+
+    Only ASCII characters change, each into another one, so the texts keep their places in the buffer.
+    """
+    table = bytes(b if b >= 128 or b in kept else 32 for b in bytes(range(256)).lower())
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        valid, offsets, data = texts.buffers()
+        lowered = pa.py_buffer(data.to_pybytes().translate(table) if data else b"")
+        changed = pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, lowered], offset=texts.offset)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], changed], batch.schema.names)

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, exact_dedup, language_model, mixing, private_data, quality, sharding, similarity, topk, warc
+from tickstream.llm import bpe, divergence, exact_dedup, language_model, mixing, private_data, quality, sharding, similarity, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -110,3 +110,8 @@ def documents_without_private_data(spark: SparkSession, tables: str) -> DataFram
     """All documents with personal data and secrets replaced, under a key that only this run knows."""
     docs = documents(spark, tables).select("doc_id", "text")
     return private_data.with_surrogates(docs, secrets.token_bytes(32))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that mark each source."""
+    return divergence.compare_sources(documents(spark, tables))
