@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, divergence, exact_dedup, language_model, mixing, private_data, quality, sharding, similarity, topk, warc
+from tickstream.llm import bpe, divergence, exact_dedup, language_model, mixing, private_data, quality, resampling, sharding, similarity, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -115,3 +115,9 @@ def documents_without_private_data(spark: SparkSession, tables: str) -> DataFram
 def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
     """How far the sources of each language differ, and the words that mark each source."""
     return divergence.compare_sources(documents(spark, tables))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark texts and draw a tenth of them."""
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return resampling.resample(documents(spark, tables), benchmark)
