@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, divergence, exact_dedup, language_model, mixing, private_data, quality, resampling, sharding, similarity, topk, warc
+from tickstream.llm import bpe, divergence, exact_dedup, fingerprints, language_model, mixing, private_data, quality, resampling, sharding, similarity, topk, warc
 from tickstream.llm.tables import stored
 from tickstream.session import run_folder
 
@@ -121,3 +121,8 @@ def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Weigh all documents by their likeness to the benchmark texts and draw a tenth of them."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     return resampling.resample(documents(spark, tables), benchmark)
+
+
+def linked_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    return fingerprints.link_fingerprints(documents(spark, tables))
