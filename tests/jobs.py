@@ -1,9 +1,9 @@
 """Find a job of the library by name, for tests that run every job."""
 
-from tickstream.plans import feeds, headlines, news, posts, prices, quotes, steps, topics
+from tickstream.plans import feeds, headlines, news, posts, prices, quotes, steps, studies, topics
 from tickstream.streaming import feeds as streams
 
-MODULES = (quotes, news, posts, feeds, topics, prices, headlines, steps, streams)
+MODULES = (quotes, news, posts, feeds, topics, prices, headlines, steps, studies, streams)
 
 
 def job(name: str):
