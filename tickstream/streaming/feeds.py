@@ -12,16 +12,15 @@ same column layout.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.frames import cores
 from tickstream.functions.sentiment import lexicon_scorer, model_scorer
 from tickstream.functions.time import parse_utc_instant
 from tickstream.operators import messages as M
-from tickstream.schemas import FEED_TOPICS, TOPIC_POSTS, TOPIC_PRICES
+from tickstream.schemas import TOPIC_POSTS, TOPIC_PRICES
 from tickstream.session import run_folder
 from tickstream.sinks import tables as T
 from tickstream.sources.landed import read_table
@@ -106,11 +105,6 @@ def run_feed_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _print_lines(rows: Iterator[Row]) -> None:
-    for row in rows:
-        print(row.line)
-
-
 def monitor_topics(
     spark: SparkSession,
     tables_dir: str,
@@ -125,17 +119,8 @@ def monitor_topics(
     """
     root = folder or run_folder(spark, "monitor")
     table_dir = os.path.join(root, "lines")
-    msgs = S.distinct_stream(_log_stream(spark, tables_dir).where(F.col("topic").isin(*FEED_TOPICS)))
-    text = F.coalesce(M.value_text("value"), F.lit("null"))
-    lines = msgs.select(*M.MESSAGE_KEY, F.concat(F.lit("Topic: "), F.col("topic"), F.lit(", Message: "), text).alias("line"))
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        T.write_epoch(batch, table_dir, epoch_id)
-        if print_lines:
-            spark.read.parquet(os.path.join(table_dir, f"epoch={epoch_id}")).select("line").foreachPartition(_print_lines)
-
-    q = S._start(lines, "monitor_topics", os.path.join(root, "checkpoint"), S.guarded("monitor_topics", write), trigger)
-    S.await_all(q)
+    log = _log_stream(spark, tables_dir)
+    S.await_all(S.start_monitor_job(log, table_dir, os.path.join(root, "checkpoint"), trigger=trigger, print_lines=print_lines))
     return spark.read.parquet(table_dir).drop("epoch")
 
 

@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -36,7 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickstream.functions.sentiment import lexicon_scorer
 from tickstream.functions.text import is_blank
 from tickstream.operators import messages as M
-from tickstream.schemas import TOPIC_NEWS, TOPIC_PRICES
+from tickstream.schemas import FEED_TOPICS, TOPIC_NEWS, TOPIC_PRICES
 from tickstream.sinks import tables as T
 
 log = logging.getLogger("tickstream.streaming")
@@ -89,12 +89,14 @@ def guarded(
     on_error: str = "raise",
     quarantine_dir: str | None = None,
     before_write: BatchHook | None = None,
+    receipts_dir: str | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer with outcome logging and the error policy.
+    """Wrap a batch writer with outcome logging, the error policy and receipts.
 
     ``raise`` lets the query fail so that a restart replays the batch;
     ``quarantine`` saves the failed batch under ``quarantine_dir/epoch=<n>`` and
-    lets the stream continue.
+    lets the stream continue. With a ``receipts_dir``, the place of every message that the
+    writer took is noted there once the write has succeeded.
     """
     if on_error not in ("raise", "quarantine"):
         raise ValueError(f"unknown error policy {on_error!r}")
@@ -105,7 +107,10 @@ def guarded(
         try:
             if before_write is not None:
                 before_write(batch, epoch_id)
-            write(batch, epoch_id)
+            if receipts_dir is None:
+                write(batch, epoch_id)
+            else:
+                _write_with_receipts(batch, epoch_id, write, receipts_dir)
             log.info("%s: batch %d written", name, epoch_id)
         except Exception:
             log.exception("%s: batch %d failed", name, epoch_id)
@@ -117,6 +122,16 @@ def guarded(
     return run
 
 
+def _write_with_receipts(batch: DataFrame, epoch_id: int, write: BatchWriter, receipts_dir: str) -> None:
+    """Write a batch and note its messages; it is held meanwhile, so both see the same rows."""
+    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write(rows, epoch_id)
+        T.write_epoch(rows.select("partition", "offset", *(c for c in rows.columns if c == "topic")), receipts_dir, epoch_id)
+    finally:
+        rows.unpersist()
+
+
 def feed_log_stream(
     spark: SparkSession,
     source_dir: str,
@@ -164,6 +179,7 @@ def start_price_job(
     quarantine_dir: str | None = None,
     before_write: BatchHook | None = None,
     writer: BatchWriter | None = None,
+    receipts_dir: str | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch of decoded prices to the stored price table.
 
@@ -178,7 +194,7 @@ def start_price_job(
         else:
             writer(prices, epoch_id)
 
-    sink = guarded(name, write, on_error, quarantine_dir, before_write)
+    sink = guarded(name, write, on_error, quarantine_dir, before_write, receipts_dir)
     return _start(prices, name, checkpoint, sink, trigger)
 
 
@@ -201,6 +217,7 @@ def start_sentiment_job(
     quarantine_dir: str | None = None,
     before_write: BatchHook | None = None,
     scorer: Callable[[DataFrame], Callable[[DataFrame, str], DataFrame]] = lexicon_scorer,
+    receipts_dir: str | None = None,
 ) -> StreamingQuery:
     """Label headlines and upsert one row per exact headline.
 
@@ -220,10 +237,42 @@ def start_sentiment_job(
         finally:
             rows.unpersist()
 
-    sink = guarded(name, write, on_error, quarantine_dir, before_write)
+    sink = guarded(name, write, on_error, quarantine_dir, before_write, receipts_dir)
     return _start(headlines, name, checkpoint, sink, trigger)
 
 
+def _print_lines(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row.line)
+
+
+def start_monitor_job(
+    log_stream: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    name: str = "monitor_topics",
+    trigger: dict = AVAILABLE_NOW,
+    print_lines: bool = True,
+    receipts_dir: str | None = None,
+) -> StreamingQuery:
+    """Render every message of the three topics as a line, print it and keep it in a table.
+
+    Lines are printed where they are processed. A malformed message is rendered like any
+    other, so it can never stop or restart the monitor.
+    """
+    spark = log_stream.sparkSession
+    msgs = distinct_stream(log_stream.where(F.col("topic").isin(*FEED_TOPICS)))
+    text = F.coalesce(M.value_text("value"), F.lit("null"))
+    lines = msgs.select(*M.MESSAGE_KEY, F.concat(F.lit("Topic: "), F.col("topic"), F.lit(", Message: "), text).alias("line"))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        T.write_epoch(batch, table_dir, epoch_id)
+        if print_lines:
+            spark.read.parquet(os.path.join(table_dir, f"epoch={epoch_id}")).select("line").foreachPartition(_print_lines)
+
+    return _start(lines, name, checkpoint, guarded(name, write, receipts_dir=receipts_dir), trigger)
+
+
 def read_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored price table, one row per message."""
     from tickstream.schemas import STORED_PRICE
