@@ -1,4 +1,4 @@
-"""Publishing to a topic log folder: dense offsets, exact values, idempotent epochs."""
+"""Publishing to a topic log folder: exact values, every message once, replays included."""
 
 import json
 
@@ -13,47 +13,21 @@ def records(spark, n, start=0):
     return spark.createDataFrame(rows, "id long, symbol string, close double")
 
 
-def test_offsets_are_dense_and_continue(spark, tmp_path):
-    log_dir = str(tmp_path / "log")
-    P.publish_to_log(P.messages(records(spark, 10), "t", ["symbol", "close"], F.col("id")), log_dir, partitions=3)
-    P.publish_to_log(P.messages(records(spark, 7, 10), "t", ["symbol", "close"], F.col("id")), log_dir, partitions=3)
-    log = P.read_log(spark, log_dir)
-    for r in log.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect():
-        assert r.lo == 0 and r.hi == r.n - 1
-    values = {r.key: json.loads(r.value) for r in log.select(P.header("record_key").alias("key"), M.value_text("value").alias("value")).collect()}
-    assert len(values) == 17
-    assert values["3"] == {"symbol": "S3", "close": None}
-    assert values["4"] == {"symbol": "S4", "close": 6.0}
+def test_messages_keep_their_values_and_topics(spark, tmp_path):
+    rows = records(spark, 10)
+    msgs = P.messages(rows, "a", ["symbol", "close"], F.col("id")).unionByName(P.messages(rows, "b", ["symbol"], F.col("id")))
+    P.publish_to_log(msgs, str(tmp_path))
+    found = P.read_log(spark, str(tmp_path)).select("topic", P.header("record_key").alias("key"), M.value_text("value").alias("value")).collect()
+    values = {(r.topic, r.key): json.loads(r.value) for r in found}
+    assert len(found) == len(values) == 20
+    assert values["a", "3"] == {"symbol": "S3", "close": None}
+    assert values["a", "4"] == {"symbol": "S4", "close": 6.0}
+    assert values["b", "4"] == {"symbol": "S4"}
+    assert {p.name for p in (tmp_path / "epoch=0").iterdir() if p.is_dir()} == {"topic=a", "topic=b"}
 
 
 def test_replayed_epoch_is_published_once(spark, tmp_path):
-    log_dir = str(tmp_path / "log")
-    msgs = P.messages(records(spark, 5), "t", ["symbol", "close"], F.col("id"))
-    P.publish_to_log(msgs, log_dir, partitions=2, epoch_id=0)
-    later = P.messages(records(spark, 4, 5), "t", ["symbol", "close"], F.col("id"))
-    P.publish_to_log(later, log_dir, partitions=2, epoch_id=1)
-    P.publish_to_log(later, log_dir, partitions=2, epoch_id=1)
-    log = P.read_log(spark, log_dir)
-    assert log.count() == 9
-    assert log.select("partition", "offset").distinct().count() == 9
-
-
-def test_topics_are_numbered_without_gaps_over_epochs(spark, tmp_path):
-    log_dir = str(tmp_path / "log")
-    key = F.concat_ws("/", "topic", "id")
-
-    def batch(n, start):
-        rows = records(spark, n, start).repartition(5)
-        topics = [P.messages(rows.withColumn("topic", F.lit(t)), t, ["symbol"], key) for t in ("a", "b", "c")]
-        return topics[0].unionByName(topics[1]).unionByName(topics[2]).repartition(3)
-
-    P.publish_to_log(batch(40, 0), log_dir, partitions=4, epoch_id=0)
-    for _ in range(2):
-        P.publish_to_log(batch(25, 40), log_dir, partitions=4, epoch_id=1)
-    log = P.read_log(spark, log_dir)
-    ends = log.groupBy("topic", "partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n"), F.count_distinct("offset").alias("d")
-    ).collect()
-    assert len(ends) == 12
-    assert all(r.lo == 0 and r.hi == r.n - 1 and r.d == r.n for r in ends)
-    assert log.select(P.header("record_key")).distinct().count() == log.count() == 3 * 65
+    for epoch, rows in ((0, records(spark, 5)), (1, records(spark, 4, 5)), (1, records(spark, 4, 5))):
+        P.publish_to_log(P.messages(rows, "t", ["symbol", "close"], F.col("id")), str(tmp_path), epoch_id=epoch)
+    keys = [r.key for r in P.read_log(spark, str(tmp_path)).select(P.header("record_key").alias("key")).collect()]
+    assert sorted(keys) == [str(i) for i in range(9)]

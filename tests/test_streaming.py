@@ -172,16 +172,13 @@ def test_windowed_counts_equal_batch(spark, tmp_path):
     assert [m for _, m in got] == [5] * 6
 
 
-def test_keyed_table_compaction_keeps_last_writes(spark, tmp_path):
+def test_keyed_table_keeps_last_writes(spark, tmp_path):
     table = S.T.KeyedTable(str(tmp_path / "kt"), "k", ["ts"], ["k", "v", "ts"])
     table.upsert(spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("a", 2, 2)], "k string, v int, ts int"), 0)
-    assert table.compact(spark) == 0
     table.upsert(spark.createDataFrame([("b", 3, 5), ("c", 1, 1), ("a", 9, 0)], "k string, v int, ts int"), 1)
-    table.upsert(spark.createDataFrame([("c", 4, 7)], "k string, v int, ts int"), 2)
-    got = sorted(tuple(r) for r in table.read(spark).collect())
-    assert got == [("a", 2, 2), ("b", 3, 5), ("c", 4, 7)]
-    assert table.compact(spark) == 2
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == got
+    for _ in range(2):
+        table.upsert(spark.createDataFrame([("c", 4, 7)], "k string, v int, ts int"), 2)
+        assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 2, 2), ("b", 3, 5), ("c", 4, 7)]
 
 
 def test_kafka_options():

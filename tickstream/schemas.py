@@ -64,9 +64,11 @@ TOPIC_LOG = _struct(
 
 HEADER = _struct(("key", StringType()), ("value", BinaryType()))
 
-# The log as this library publishes it: the envelope plus Kafka-style headers,
+# The log as this library publishes it: no places yet, and Kafka-style headers,
 # where the producer records which source row a message came from.
-PUBLISHED_TOPIC_LOG = StructType(TOPIC_LOG.fields + [StructField("headers", ArrayType(HEADER), True)])
+PUBLISHED_TOPIC_LOG = StructType(
+    [f for f in TOPIC_LOG.fields if f.name not in ("partition", "offset")] + [StructField("headers", ArrayType(HEADER), True)]
+)
 
 SENTIMENT_LEXICON = _struct(("term", StringType()), ("polarity", StringType()))
 SENTIMENT_MODEL = _struct(("token", StringType()), ("vector", ArrayType(DoubleType())))

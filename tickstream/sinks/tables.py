@@ -5,10 +5,8 @@
   replaces its earlier partial output instead of repeating rows.
 * ``jdbc_append``: the same batch written to any JDBC table, for deployments
   with a SQL database (at-least-once: expose offsets so readers can dedupe).
-* ``KeyedTable``: a keyed store without a table format. Each batch is reduced
-  to one row per key and written as ``epoch=<n>`` of a changelog; the current
-  table is the changelog reduced by the same last-write rule, and ``compact``
-  writes that result as a new base. Replaying an epoch is idempotent.
+* ``KeyedTable``: last write wins. Each batch is reduced to one row per key and written
+  as its epoch; reading reduces the epochs by the same rule.
 """
 
 from __future__ import annotations
@@ -70,37 +68,10 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(winner.alias("_w")).select(*self.keys, *[F.col(f"_w.{c}") for c in value_cols])
 
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
-        """Reduce a batch to one row per key and write it as changelog epoch ``epoch_id``."""
-        write_epoch(self._reduce(batch.select(*self.columns)), os.path.join(self.path, "changelog"), epoch_id)
-
-    def _compacted(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        """The newest compacted base and the last changelog epoch it covers (-1 when none)."""
-        upto = latest_version(spark, os.path.join(self.path, "compacted"))
-        if upto is None:
-            return None, -1
-        return spark.read.parquet(os.path.join(self.path, "compacted", f"version={upto}")), upto
+        """Write a batch, reduced to one row per key, as epoch ``epoch_id``."""
+        write_epoch(self._reduce(batch.select(*self.columns)), self.path, epoch_id)
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """The current table: the compacted base plus later changelog epochs, reduced by the last-write rule."""
+        """The current table: the last write of each key."""
         reader = spark.read if schema is None else spark.read.schema(schema)
-        base, upto = self._compacted(spark)
-        rows = reader.parquet(os.path.join(self.path, "changelog")).where(F.col("epoch") > upto).select(*self.columns)
-        if base is not None:
-            rows = base.select(*self.columns).unionByName(rows)
-        return self._reduce(rows)
-
-    def compact(self, spark: SparkSession) -> int:
-        """Write the current table as a new base covering every epoch so far; returns that epoch.
-
-        Readers then skip the covered changelog epochs. Old epochs are kept, so a
-        replayed batch still overwrites only its own epoch.
-        """
-        changelog = spark.read.parquet(os.path.join(self.path, "changelog"))
-        newest = changelog.agg(F.max("epoch")).first()[0]
-        if newest is None:
-            return -1
-        _, upto = self._compacted(spark)
-        if newest <= upto:
-            return upto
-        self.read(spark).write.parquet(os.path.join(self.path, "compacted", f"version={newest}"))
-        return newest
+        return self._reduce(reader.parquet(self.path).select(*self.columns))

@@ -3,10 +3,8 @@
 Two transports share one message layout (Spark's Kafka columns):
 
 * Kafka, through Spark's Kafka sink: ``kafka_options`` builds the options;
-* a topic log folder of one ``epoch=<n>`` folder per publication, partitioned by
-  ``topic``, for deployments without a broker and for tests. Messages are dealt
-  round-robin over ``partitions`` topic partitions, as an unkeyed producer does, and
-  get dense offsets that continue after those of earlier epochs.
+* a topic log folder partitioned by ``topic``, for deployments without a broker and for
+  tests. Partitions and offsets are a broker's work, so messages in a folder have none.
 
 Each record is encoded to UTF-8 JSON with nulls written out. The producer adds a
 ``record_key`` header naming the source row, so a consumer can trace a message
@@ -17,17 +15,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.json import encode
 from tickstream.schemas import PUBLISHED_TOPIC_LOG
-from tickstream.session import run_folder
-
-DEFAULT_PARTITIONS = 4
-#: Folder of the next offsets within a log. Readers of the log skip names with a leading underscore.
-ENDS = "_ends"
 
 
 def messages(records: DataFrame, topic: str, fields: list[str], record_key: Column, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -44,77 +36,24 @@ def kafka_options(bootstrap_servers: str, **extra: str) -> dict[str, str]:
     return opts
 
 
+def _headers() -> Column:
+    return F.array(F.struct(F.lit("record_key").alias("key"), F.col("record_key").cast("binary").alias("value")))
+
+
 def publish_kafka(msgs: DataFrame, bootstrap_servers: str, **extra: str) -> None:
     """Write messages with Spark's Kafka sink (needs the Kafka connector on the classpath)."""
-    out = msgs.select(
-        "topic",
-        F.col("value"),
-        F.array(F.struct(F.lit("record_key").alias("key"), F.col("record_key").cast("binary").alias("value"))).alias(
-            "headers"
-        ),
-    )
+    out = msgs.select("topic", "value", _headers().alias("headers"))
     out.write.format("kafka").options(**kafka_options(bootstrap_servers, **extra)).save()
 
 
-def _recorded_ends(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The next free offset of each topic partition that an epoch wrote to: a few rows per epoch."""
-    kind = "topic string, partition int, next long, epoch long"
-    try:
-        return spark.read.schema(kind).parquet(os.path.join(log_dir, ENDS))
-    except AnalysisException:
-        return spark.createDataFrame([], kind)
-
-
-def publish_to_log(
-    msgs: DataFrame, log_dir: str, partitions: int = DEFAULT_PARTITIONS, epoch_id: int | None = None
-) -> None:
-    """Append messages to a topic log folder as one epoch, numbered densely per topic partition.
-
-    The messages are staged by as many tasks as they come from. Counting the staged
-    rows of each task gives every task its first offset, so numbering needs no
-    single task and no sort. A log has one publisher at a time.
+def publish_to_log(msgs: DataFrame, log_dir: str, epoch_id: int = 0) -> None:
+    """Write messages to a topic log folder as one epoch, partitioned by topic.
 
-    A streaming micro-batch passes its ``epoch_id``; a replay replaces the epoch and
-    gives the same offsets. Otherwise the epoch follows the last one published.
+    A streaming micro-batch passes its number; a replay replaces what it had written.
     """
-    spark = msgs.sparkSession
-    ends = _recorded_ends(spark, log_dir)
-    if epoch_id is None:
-        newest = ends.agg(F.max("epoch")).first()[0]
-        epoch_id = 0 if newest is None else newest + 1
-    folder = run_folder(spark, "publish")
-    staged, counted = os.path.join(folder, "messages"), os.path.join(folder, "starts")
-    # Within a task, the rows of a topic are numbered without gaps.
-    msgs.sortWithinPartitions("topic").select(
-        "topic", "record_key", "value", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row")
-    ).write.parquet(staged)
-    turn = F.pmod(F.col("row") + F.col("task"), F.lit(partitions)).cast("int")
-    rows = spark.read.parquet(staged).withColumn("partition", turn)
-
-    before = Window.partitionBy("topic", "partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    upto = ends.where(F.col("epoch") < epoch_id).groupBy("topic", "partition").agg(F.max("next").alias("next"))
-    counts = rows.groupBy("topic", "partition", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    start = F.coalesce("next", F.lit(0)) + F.coalesce("before", F.lit(0))
-    counts.withColumn("before", F.sum("n").over(before)).join(upto, ["topic", "partition"], "left").select(
-        "topic", "partition", "task", "first", "n", start.alias("start")
-    ).write.parquet(counted)
-    starts = spark.read.parquet(counted)
-
-    rows.join(starts, ["topic", "partition", "task"]).select(
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        "topic",
-        "partition",
-        (F.col("start") + F.floor((F.col("row") - F.col("first")) / partitions)).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.array(F.struct(F.lit("record_key").alias("key"), F.col("record_key").cast("binary").alias("value"))).alias(
-            "headers"
-        ),
+    msgs.select(
+        F.lit(None).cast("binary").alias("key"), "value", "topic", F.current_timestamp().alias("timestamp"), _headers().alias("headers")
     ).write.mode("overwrite").partitionBy("topic").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
-    # Recorded last: an epoch that failed on the way is published again under the same number.
-    starts.groupBy("topic", "partition").agg(F.max(F.col("start") + F.col("n")).alias("next")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(log_dir, ENDS, f"epoch={epoch_id}"))
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -60,7 +60,6 @@ def _sentiment_job(spark: SparkSession, tables_dir: str, folder: str | None, tri
         scorer=scorer,
     )
     S.await_all(q)
-    table.compact(spark)
     return S.read_sentiment(spark, table).drop("timestamp")
 
 
