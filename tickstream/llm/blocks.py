@@ -41,29 +41,32 @@ def pieces(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
             end = int(np.searchsorted(upto, before + size, side="right"))
             end = min(max(end, start + 1), start + 10_000)
             yield batch.slice(start, end - start)
+            # Python workers wait for further tasks; what they no longer use goes back to the machine.
+            pa.default_memory_pool().release_unused()
             start = end
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Pack ``rows``, whose last column is a text, into blocks (block, docs).
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows, whose last column is a text, into blocks (block, docs).
 
     The block number is a hash of the block's content and place, so a scan that is
     repeated gives the same blocks, and one that changed in between is noticed.
     """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = made = 0
-        for piece in pieces(batches):
-            length = text_bytes(piece).sum()
-            if held and size + length > BLOCK_BYTES:
-                yield _block(held, made)
-                held, size, made = [], 0, made + 1
-            held.append(piece)
-            size += length
-        if held:
+    held: list[pa.RecordBatch] = []
+    size = made = 0
+    for piece in pieces(batches):
+        length = text_bytes(piece).sum()
+        if held and size + length > BLOCK_BYTES:
             yield _block(held, made)
+            held, size, made = [], 0, made + 1
+        held.append(piece)
+        size += length
+    if held:
+        yield _block(held, made)
 
+
+def packed(rows: DataFrame) -> DataFrame:
+    """``rows``, whose last column is a text, as a table of blocks."""
     return rows.mapInArrow(pack, SCHEMA)
 
 

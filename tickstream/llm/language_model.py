@@ -132,8 +132,10 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _messages(shards: int, split: Split):
+    """Pack texts into blocks and list each block's n-grams by shard, in one Python worker a task."""
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks.pack(batches):
             for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs").to_pylist()):
                 found = Ngrams(blocks.unpacked(docs).column("text"), split)
                 pairs, times = np.unique(found.all_pairs, return_counts=True)
@@ -301,7 +303,7 @@ def train(docs: DataFrame, text_col: str = "text", part_share: float = PART_SHAR
     texts = docs.select(F.col(text_col).alias("text"))
     split = _split(texts.sample(sample, seed=0) if sample < 1 else texts, part_share)
     parts = all_parts(split)[0]
-    ngrams = blocks.packed(texts).mapInArrow(_messages(shards, split), NGRAMS)
+    ngrams = texts.mapInArrow(_messages(shards, split), NGRAMS)
     build = lambda table: _build(table, parts)
     tries = ngrams.groupBy("shard").applyInArrow(build, "shard int, n_tokens long, n_words long, trie binary, parts binary")
     return stored(tries.withColumn("shards", F.lit(shards)).withColumn("split", F.lit(np.stack(split).tobytes())), "language-model")
@@ -317,8 +319,9 @@ def score(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: s
     n_tokens, n_words, shards = (x or 0 for x in sums[:3])
     split = tuple(np.frombuffer(sums[3] or b"", np.uint64).reshape(2, -1))
     weights = _weights(split, np.frombuffer(b"".join(sums[4]), np.uint64).reshape(-1, 3))
-    packs = blocks.packed(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    asked = packs.mapInArrow(_messages(shards or 1, split), NGRAMS).drop("counts", "times")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    packs = blocks.packed(texts)
+    asked = texts.mapInArrow(_messages(shards or 1, split), NGRAMS).drop("counts", "times")
     answers = asked.groupBy("shard").cogroup(model.select("shard", "trie").groupBy("shard")).applyInArrow(
         _answer, "block long, shard int, counts binary, backoff binary, codes binary"
     )
