@@ -20,6 +20,9 @@ from tokenizers import Tokenizer
 
 from tickstream.llm import blocks
 
+#: Texts encoded at a time, in bytes. Larger pieces repeat fewer words but take more memory.
+PIECE_BYTES = 2 << 20
+
 
 def load(tokenizer_json: str) -> Tokenizer:
     """A tokenizer from the content of its JSON file, without truncation or padding."""
@@ -58,7 +61,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(tokenizer_json)
-        for piece in blocks.pieces(batches):
+        for piece in blocks.pieces(batches, PIECE_BYTES):
             ids = encode_texts(tokenizer, pa.chunked_array([piece.column("text")]))
             yield pa.RecordBatch.from_arrays([piece.column("id"), ids], ["id", "ids"])
 

@@ -18,7 +18,7 @@ a task, never all pairs, and classes are joined by these verified links alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm import blocks
+from tickstream.llm.membership import member_test
 from tickstream.llm.tables import stored
 from tickstream.operators.graph import components
 from tickstream.session import run_folder
@@ -76,7 +77,7 @@ def shingles(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's set as one hash, and its min-hashed tokens."""
-    for piece in blocks.pieces(batches):
+    for piece in blocks.pieces(batches, blocks.PIECE_BYTES):
         owner, runs = shingles(pa.chunked_array([piece.column("text")]))
         signs = np.zeros(piece.num_rows, np.uint64)
         np.add.at(signs, owner, mixed(runs + np.uint64(1)))
@@ -142,12 +143,18 @@ def _paths(depth: int, runs: int):
     return follow
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in blocks.pieces(batches):
-        owner, runs = shingles(pa.chunked_array([piece.column("text")]))
-        ends = (np.searchsorted(owner, np.arange(piece.num_rows + 1)) * 8).astype(np.int32)
-        sets = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(runs.tobytes())])
-        yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("ends"), sets], ["id", "ends", "runs"])
+def _sets(compared: Callable[[np.ndarray], np.ndarray]):
+    """The sets of the texts that are to be compared, as sorted hashes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = (batch.filter(pa.array(compared(batch.column("hash").to_numpy()))) for batch in batches)
+        for piece in blocks.pieces(asked, blocks.PIECE_BYTES):
+            owner, runs = shingles(pa.chunked_array([piece.column("text")]))
+            ends = (np.searchsorted(owner, np.arange(piece.num_rows + 1)) * 8).astype(np.int32)
+            sets = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(runs.tobytes())])
+            yield pa.RecordBatch.from_arrays([piece.column("id"), sets], ["id", "runs"])
+
+    return find
 
 
 def _share(table: pa.Table) -> pa.Table:
@@ -257,11 +264,10 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = stored(signed.groupBy("sign").agg(F.min("id").alias("id"), F.first("tokens").alias("tokens")), "similar-classes")
     meetings = _meetings(classes)
 
-    # Written, its size is known: while it is small, Spark sends it to the texts instead of shuffling them.
+    # Few texts are compared, so the others are left out before the sets are shuffled.
     member = stored(meetings.groupBy("id").agg(F.collect_list(F.struct("path", "parts")).alias("ends")), "similar-members")
-    sets = rows.join(member, "id").select("id", "ends", "text").mapInArrow(
-        _sets, "id long, ends array<struct<path:long,parts:int>>, runs binary"
-    )
+    hashed = rows.select("id", F.xxhash64("id").alias("hash"), "text")
+    sets = hashed.mapInArrow(_sets(member_test(member, "id")), "id long, runs binary").join(member, "id")
     # Each part of an end meets itself and every other part once.
     at_ends = sets.dropDuplicates(["id"]).withColumn("end", F.explode("ends")).select("id", "ends", "runs", "end.path", "end.parts")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
