@@ -33,11 +33,34 @@ MIN_DOCS = 10
 #: Words reported for each source.
 TOP_TERMS = 10
 
+#: Sums that a task holds before it hands them on.
+HELD_SUMS = 400_000
+
 LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 
 
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    """Tables of (lang, source, term, n, docs) added up."""
+    keys = ["lang", "source", "term"]
+    found = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return found.select([*keys, "n_sum", "docs_sum"]).rename_columns([*keys, "n", "docs"])
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each word by language and source, added up over a piece of texts."""
+    """Occurrences and documents of each word by language and source, added up within a task as far as it can hold them."""
+    held: list[pa.Table] = []
+    for table in _piece_counts(batches):
+        held.append(table)
+        if sum(map(len, held)) > HELD_SUMS:
+            held = [_summed(held)]
+            if len(held[0]) > HELD_SUMS // 2:
+                yield from held.pop().to_batches(10_000)
+    if held:
+        yield from _summed(held).to_batches(10_000)
+
+
+def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sums of each piece of texts."""
     for piece in blocks.pieces(blocks.folded(batches, LETTERS), blocks.PIECE_BYTES):
         codes, distinct, counts = blocks.words(pa.chunked_array([piece.column("text")]))
         if not len(codes):
@@ -59,9 +82,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed = table.group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")]).combine_chunks()
         lang, source = np.divmod(summed["group"].to_numpy(), len(sources.dictionary))
         columns = [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), distinct.take(summed["term"].chunk(0))]
-        yield pa.RecordBatch.from_arrays(
-            [*columns, summed["n_sum"].chunk(0), summed["docs_sum"].chunk(0)], ["lang", "source", "term", "n", "docs"]
-        )
+        yield pa.table([*columns, summed["n_sum"], summed["docs_sum"]], ["lang", "source", "term", "n", "docs"])
 
 
 def _probability(count: Column | str, total: Column | str, terms: Column | str) -> Column:
@@ -102,7 +123,9 @@ def compare_sources(
     """
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for n, c in (("lang", lang_col), ("source", source_col), ("text", text_col))))
     schema = "lang string, source string, term string, n long, docs long"
-    counted = collapsed(rows).mapInArrow(_term_counts, schema).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Both sums below find their rows together after one exchange.
+    partial = collapsed(rows).mapInArrow(_term_counts, schema).repartition("lang", "term")
+    counted = partial.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = counted.groupBy("lang", "term").agg(
         F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("held")
     )
