@@ -195,3 +195,13 @@ def test_surrogates_across_documents(spark):
     assert all(new[i] == new[i % 50] for i in range(200)) and len(set(new.values())) == 50
     assert not {x for pair in new.values() for x in pair} & {w for t in texts[:200] for w in t.split()}
     assert [got[i].text for i in (200, 201, 202)] == texts[200:]
+
+
+def test_surrogates_of_crowded_formats(spark):
+    """Invented numbers and one-letter addresses: more than a format's free draws would serve, all told apart."""
+    rows = [(i, f"Tel. {200 + i // 100}-{i % 100:02}78 or {chr(97 + i % 26)}@{chr(97 + i // 26 % 26)}.example", i) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int").repartition(4)
+    got = private_data.with_surrogates(docs, b"made up").collect()
+    assert all(r["a.b"] == r.doc_id and r.replaced == 2 for r in got)
+    numbers, mails = ({r.text.split()[i] for r in got} for i in (1, 3))
+    assert len(numbers) == 20_000 and len(mails) == 26 * 26

@@ -1,11 +1,18 @@
 """Replace personal data and secrets in texts with surrogates.
 
-An entity's surrogate is drawn from a keyed hash of the entity, so that it is the
+An entity's surrogate follows from a keyed hash of the entity, so that it is the
 same wherever the entity occurs and cannot be traced back without the key. It keeps
-the entity's type and format: digits stay digits, card numbers keep a valid check digit,
-names keep gender, script and capitals. All distinct entities of the corpus are
-compared, and one whose surrogate is taken, or is a real entity, draws again. So
-different entities stay different.
+the entity's type and format: digits stay digits, card and account numbers keep valid check
+digits, names keep gender, script and capitals. The ways of writing one entity, such as
+(212) 555-0123 and 212-555-0123, get one surrogate, written each way.
+
+Different entities stay different:
+
+* Numbers of one length take the next number in a keyed order of all of them. This maps
+  numbers one to one, however many there are, so none has to be compared with others.
+  Where a corpus holds most numbers of a length, a surrogate may be another real number.
+* Names, mail addresses and secrets are drawn. All distinct ones of the corpus are compared, and one
+  whose surrogate is taken, or is a real entity, draws again and longer.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.llm import blocks
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import column, stored
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 LETTER = r"[^\W\d_]"
@@ -52,6 +59,7 @@ CALL = "tel|tél|téléphone|telefon|telefono|teléfono|phone|mobile|móvil|port
 
 #: Kinds of entities and their patterns, in order of precedence. Of a pattern with a group, the group is the entity.
 PATTERNS = {
+    "account": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"']{8,})",
     "access_key": r"\bA[KS]IA[0-9A-Z]{16}\b",
@@ -70,11 +78,20 @@ HINT = re.compile(rf"[@=:]|\d{{3}}|\d[ ./()\u00a0\u202f-]{{1,2}}\d|A[KS]IA|\b(?:
 SYLLABLES = {
     "latin": "bel cor dan el far gil hal jor kel lam mar nol or per ran sel tal ul ver wil".split(),
     "cyrillic": "бел вар дар ел жар зор кор лар мир нор ор пер рад сел тар ул фед хор".split(),
+    "greek": "βελ γαρ δαν ελ ζαν θελ καρ λαμ μιρ νορ περ ραν σελ ταρ φιλ χαρ".split(),
 }
 ENDINGS = {
     ("latin", "female"): ["a", "ina", "elle"], ("latin", "male"): ["o", "an", "ert"],
     ("cyrillic", "female"): ["а", "ина", "ия"], ("cyrillic", "male"): ["ан", "ий", "ор"],
+    ("greek", "female"): ["α", "ίνα", "η"], ("greek", "male"): ["ος", "ης", "ας"],
 }
+#: First and last letters of the scripts' blocks; basic letters come before those with accents.
+INITIALS = ["AZ", "АЯ", "ΑΩ", "ÀÞ", "ĀɎ", "ͰϿ", "ЀԮ"]
+
+#: Kinds whose surrogates are mapped one to one.
+NUMBERS = {"phone", "card", "account", "social", "address"}
+#: What stands before the subscriber's own digits: a country code, or the 0 of calls within a country.
+PREFIX = re.compile(r"(?:\+|00)(?:\d{1,3}(?=\D)|33|34|49|\d)(?:.?\(0\))?|\(?0")
 
 
 def entities(text: str | None) -> list[tuple[int, int, str]]:
@@ -88,7 +105,7 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
         inner = next((i for i in range(match.lastindex + 1, ENTITY.groups + 1) if match[i] is not None), None)
         if inner:
             start, end = match.span(inner)
-        if kind == "card" and not checks_out(text[start:end]):
+        if kind == "card" and not checks_out(text[start:end]) or kind == "account" and remainder(text[start:end]) != 1:
             continue
         if kind in ("female", "male"):
             words = [w for w in re.finditer(LETTER + "+", text[start:end]) if w[0][0].isupper()]
@@ -111,37 +128,106 @@ def checks_out(number: str) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def remainder(account: str) -> int:
+    """An IBAN modulo 97, letters counting from 10; 1 if its check digits are right."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def identity(kind: str, value: str) -> str:
+    """What all ways of writing an entity have in common. Numbers are not compared and stay as they are."""
+    return value.lower() if kind in ("email", "female", "male", "surname") else value
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """The surrogate that an entity draws at an attempt."""
+    """The surrogate of an entity, written like it; other than numbers draw anew at each attempt."""
+    if kind in NUMBERS:
+        return _number(key, kind, value)
+    return written(kind, value, _drawn(key, kind, identity(kind, value), attempt))
+
+
+def written(kind: str, value: str, new: str) -> str:
+    """A drawn surrogate with the capitals of the entity that it replaces."""
+    if kind in ("female", "male", "surname"):
+        return new.upper() if len(value) > 1 and value.isupper() else new.capitalize()
+    return new
+
+
+def _drawn(key: bytes, kind: str, value: str, attempt: int) -> str:
+    """What an entity, given by its identity, draws at an attempt. Later draws are longer, so that there is always room."""
     draw = random.Random(hashlib.blake2b(f"{kind}\0{value}\0{attempt}".encode(), key=key).digest())
+    more = attempt // 2
     if kind in ("female", "male", "surname"):
-        return _name(draw, kind, value, attempt)
+        return _name(draw, kind, value, more)
     if kind == "initial":
         return _initial(key, value)
-    if kind == "address":
-        return ".".join(str(draw.randint(1, 254)) for _ in range(4))
     if kind == "email":
         local, _, domain = value.partition("@")
-        return f"{_alike(draw, local)}@{_alike(draw, domain.split('.')[0])}.example.{draw.choice(['com', 'net', 'org'])}"
+        return f"{_alike(draw, local + 'x' * more)}@{_alike(draw, domain.split('.')[0])}.example.{draw.choice(['com', 'net', 'org'])}"
     if kind == "access_key":
         return value[:4] + "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in value[4:])
-    if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
-        return "".join(draw.choice("0123456789abcdef") for _ in value)
-    country = ""
-    if kind == "phone" and (code := re.match(r"(?:\+|00)(?:\d{1,3}(?=\D)|33|34|49|\d)(?:.?\(0\))?|\(?0", value)):
-        country = code[0]
-        value = value[len(country) :]
-    new = _alike(draw, value)
+    if re.fullmatch(r"[0-9a-f]+", value):
+        return "".join(draw.choice("0123456789abcdef") for _ in range(len(value) + more))
+    return _alike(draw, value + value[-1] * more)
+
+
+def _number(key: bytes, kind: str, value: str) -> str:
+    """Another number of the same kind and format."""
+    if kind == "address":
+        new = following(key, kind, int.from_bytes(map(int, value.split("."))), 1 << 32)
+        return ".".join(map(str, new.to_bytes(4)))
+    start, held = 0, set()
+    if kind == "phone":
+        start = match.end() if (match := PREFIX.match(value)) else 0
+    elif kind == "account":
+        start = 4
+    places = [i for i in range(start, len(value)) if value[i].isdigit()]
     if kind == "phone":
-        # The first digit tells mobile from fixed lines in some countries.
-        new = value[0] + new[1:]
-        # No subscriber has a number of exchange 555.
-        return country + re.sub(r"(?<!\d)\d{3}([ .-]\d{4})$", r"555\1", new)
+        # The first digit tells mobile from fixed lines in some countries, the fourth of ten must not be 0 or 1 in others.
+        held = {places[0], places[3]} if len(places) == 10 else {places[0]}
+    elif kind == "card":
+        # The first digit names the network, the last one is computed.
+        held = {places[0], places[-1]}
+    free = [i for i in places if i not in held]
+    if not free:
+        return value
+    new = list(value)
+    # Digits that stay are part of the order's name, so each choice of them has an order of its own.
+    order = f"{kind} {len(places)} {''.join(value[i] for i in sorted(held)[: 1 if kind == 'card' else 2])}"
+    digits = following(key, order, int("".join(value[i] for i in free)), 10 ** len(free))
+    for i, digit in zip(free, f"{digits:0{len(free)}}"):
+        new[i] = digit
     if kind == "card":
-        new = value[0] + new[1:]
-        last = max(i for i, c in enumerate(new) if c.isdigit())
-        new = next(n for d in "0123456789" if checks_out(n := new[:last] + d + new[last + 1 :]))
-    return new
+        new[places[-1]] = next(d for d in "0123456789" if checks_out("".join([*new[: places[-1]], d])))
+    if kind == "account":
+        new[2:4] = "00"
+        new[2:4] = f"{98 - remainder(''.join(new)):02}"
+    return "".join(new)
+
+
+def following(key: bytes, order: str, value: int, size: int) -> int:
+    """The number after ``value`` in a keyed order of 0 to ``size`` - 1, the first after the last.
+
+    The order is a Feistel network over a power of four; places beyond ``size`` are passed over.
+    So different numbers have different successors, and none is its own.
+    """
+    half = ((size - 1).bit_length() + 1) // 2
+    mask = (1 << half) - 1
+
+    def mixed(turn: int, part: int) -> int:
+        return int.from_bytes(hashlib.blake2b(f"{order}\0{turn}\0{part}".encode(), key=key, digest_size=16).digest()) & mask
+
+    left, right = value >> half, value & mask
+    for turn in range(4):
+        left, right = right, left ^ mixed(turn, right)
+    place = left << half | right
+    while True:
+        place = (place + 1) & (1 << 2 * half) - 1
+        left, right = place >> half, place & mask
+        for turn in reversed(range(4)):
+            left, right = right ^ mixed(turn, left), left
+        if (found := left << half | right) < size:
+            return found
 
 
 def _alike(draw: random.Random, value: str) -> str:
@@ -160,36 +246,36 @@ def _alike(draw: random.Random, value: str) -> str:
 
 def _initial(key: bytes, value: str) -> str:
     """Another initial of the same script. There are too few to draw until none clash, so each takes the next in a keyed order."""
-    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "".join(c for c in UPPER[1:-1] if c > "Z")):
-        if value in letters:
-            order = random.Random(hashlib.blake2b(letters.encode(), key=key).digest()).sample(letters, len(letters))
-            return order[(order.index(value) + 1) % len(order)]
-    raise ValueError(f"not an initial: {value!r}")
+    first, last = next(ends for ends in INITIALS if ends[0] <= value <= ends[1])
+    letters = [c for c in map(chr, range(ord(first), ord(last) + 1)) if c.isupper()]
+    return letters[following(key, first, letters.index(value), len(letters))]
 
 
-def _name(draw: random.Random, kind: str, value: str, attempt: int) -> str:
-    script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"
-    stem = "".join(draw.choice(SYLLABLES[script]) for _ in range(2 + attempt // 2))
-    name = stem + ("" if kind == "surname" else draw.choice(ENDINGS[script, kind]))
-    return name.upper() if len(value) > 1 and value.isupper() else name.capitalize()
+def _name(draw: random.Random, kind: str, value: str, more: int) -> str:
+    script = "cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "greek" if "Ͱ" <= value[0] <= "Ͽ" else "latin"
+    stem = "".join(draw.choice(SYLLABLES[script]) for _ in range(2 + more))
+    return stem + ("" if kind == "surname" else draw.choice(ENDINGS[script, kind]))
 
 
-def _drawn(rows: DataFrame, key: bytes) -> DataFrame:
-    """Entities (kind, value, attempt) with their surrogates."""
+def _draws(rows: DataFrame, key: bytes) -> DataFrame:
+    """Entities (kind, value, attempt) with what they draw."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds, values, attempts = (batch.column(c) for c in ("kind", "value", "attempt"))
-            new = [surrogate(key, *x) for x in zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())]
+            new = [_drawn(key, *x) for x in zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())]
             yield pa.RecordBatch.from_arrays([kinds, values, attempts, pa.array(new, pa.string())], ["kind", "value", "attempt", "surrogate"])
 
     return rows.select("kind", "value", "attempt").mapInArrow(draw, "kind string, value string, attempt int, surrogate string")
 
 
 def assign(found: DataFrame, key: bytes) -> DataFrame:
-    """One surrogate for each distinct entity (kind, value), no two alike and none a real entity."""
+    """One surrogate for each distinct entity (kind, value), no two alike and none a real entity.
+
+    ``value`` is an :func:`identity`, and the kinds are those that draw.
+    """
     real = found.select(F.col("value").alias("surrogate")).distinct()
-    table = stored(_drawn(found.select("kind", "value", F.lit(0).alias("attempt")).distinct(), key), "surrogates")
+    table = stored(_draws(found.select("kind", "value", F.lit(0).alias("attempt")).distinct(), key), "surrogates")
     while True:
         # The entity that has drawn least often keeps a surrogate that several have drawn.
         turn = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "kind", "value"))
@@ -199,14 +285,14 @@ def assign(found: DataFrame, key: bytes) -> DataFrame:
         if judged.where("clash").isEmpty():
             return table.select("kind", "value", "surrogate")
         again = judged.where("clash").withColumn("attempt", F.col("attempt") + 1)
-        table = stored(judged.where("NOT clash").select(*table.columns).unionByName(_drawn(again, key)), "surrogates")
+        table = stored(judged.where("NOT clash").select(*table.columns).unionByName(_draws(again, key)), "surrogates")
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, docs in zip(batch.column("block").to_pylist(), batch.column("docs").to_pylist()):
             texts = blocks.unpacked(docs).column("text").to_pylist()
-            distinct = sorted({(kind, text[a:b]) for text in texts for a, b, kind in entities(text)})
+            distinct = sorted({(kind, identity(kind, text[a:b])) for text in texts for a, b, kind in entities(text) if kind not in NUMBERS})
             yield pa.RecordBatch.from_pydict(
                 {
                     "block": pa.array([block] * len(distinct), pa.int64()),
@@ -215,7 +301,7 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _replace(left: pa.Table, right: pa.Table) -> pa.Table:
+def _replace(left: pa.Table, right: pa.Table, key: bytes) -> pa.Table:
     new = {(k, v): s for k, v, s in zip(*(right.column(c).to_pylist() for c in ("kind", "value", "surrogate")))}
     out = []
     for docs in left.column("docs").to_pylist():
@@ -224,7 +310,8 @@ def _replace(left: pa.Table, right: pa.Table) -> pa.Table:
         for text in table.column("text").to_pylist():
             spans, parts, at = entities(text), [], 0
             for start, end, kind in spans:
-                parts += [text[at:start], new[kind, text[start:end]]]
+                value = text[start:end]
+                parts += [text[at:start], _number(key, kind, value) if kind in NUMBERS else written(kind, value, new[kind, identity(kind, value)])]
                 at = end
             texts.append("".join([*parts, text[at:]]) if spans else text)
             counts.append(len(spans))
@@ -236,14 +323,16 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text", count_c
     """``docs`` with every entity of its texts replaced, and the number of replacements.
 
     Other columns stay as they are; an input column named ``count_col`` is replaced.
-    Null and empty texts stay null and empty.
+    Null and empty texts stay null and empty. ``docs`` is read twice and must give its rows in one order, as
+    a stored table does.
     """
     others = [c for c in docs.columns if c not in (text_col, count_col)]
-    row = F.struct(*others) if others else F.struct(F.lit(0).alias("none"))
-    packs = blocks.packed(docs.select(row.alias("row"), F.col(text_col).alias("text")))
+    row = F.struct(*map(column, others)) if others else F.struct(F.lit(0).alias("none"))
+    rows = docs.select(row.alias("row"), column(text_col).alias("text"))
+    packs = blocks.packed(rows)
     found = stored(packs.mapInArrow(_found, "block long, kind string, value string"), "entities")
     answers = found.join(assign(found, key), ["kind", "value"])
-    kind = docs.select(row.alias("row")).schema["row"].dataType.simpleString()
-    done = packs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_replace, f"row {kind}, text string, replaced int")
+    replace = lambda left, right: _replace(left, right, key)
+    done = packs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace, rows.schema.add("replaced", "int"))
     columns = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != count_col]
     return done.select(*columns, F.col("replaced").alias(count_col))
