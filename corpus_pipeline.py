@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import bpe, exact_dedup, mixing, quality, similarity
 from tickstream.llm.queries import GOOD, MIX_SHARE, SOURCE_WEIGHTS, documents, quality_model
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import column, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scored = quality.score(docs, quality_model(spark, docs, sf_dir), name="quality_score")
-    return scored.where(F.col("quality_score") >= GOOD).select(*docs.columns)
+    scored = quality.score(docs, quality_model(spark, docs, sf_dir), name="__quality")
+    return scored.where(F.col("__quality") >= GOOD).select(*map(column, docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickstream.llm import blocks
+from tickstream.llm.tables import with_plain_names
 
 #: Texts encoded at a time, in bytes. Larger pieces repeat fewer words but take more memory.
 PIECE_BYTES = 2 << 20
@@ -73,10 +75,13 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the pieces of the ids joined by spaces, special tokens included.
 
-    This is the decoding of tokenizers without a decoder of their own.
+    This is the decoding of tokenizers without a decoder of their own. An input
+    column ``decoded`` is replaced.
     """
-    names = [*encoded.columns, "decoded"]
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields]
+    encoded = encoded.drop("decoded")
+    names, plain = encoded.columns, with_plain_names(encoded)
+    place = names.index(ids_col)
+    schema = StructType([*plain.schema, StructField("decoded", StringType())])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(tokenizer_json)
@@ -84,10 +89,10 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                values = part.column(ids_col).to_pylist()
+                values = part.column(place).to_pylist()
                 ids = np.frombuffer(b"".join(v or b"" for v in values), "<u4")
                 ends = np.cumsum([0, *(len(v or b"") // 4 for v in values)]).astype(np.int32)
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces.take(pa.array(ids))), " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], schema.names)
 
-    return encoded.mapInArrow(look_up, ", ".join([*kinds, "decoded string"]))
+    return plain.mapInArrow(look_up, schema).toDF(*names, "decoded")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import column, stored
 
 #: A digest with at least this share of the rows is frequent. At most ``2 / FREQUENT_SHARE`` digests are broadcast.
 FREQUENT_SHARE = 0.001
@@ -110,4 +110,4 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.withColumn(digest, text_digest(F.col(text_col))).join(F.broadcast(winners), digest, "left")
     rest = rows.where(F.col(keep).isNull() | (F.col(id_col) == F.col(keep)))
     first = Window.partitionBy(digest).orderBy(F.col(id_col).asc_nulls_last())
-    return rest.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1).select(*(docs[c] for c in docs.columns))
+    return rest.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1).select(*map(column, docs.columns))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import column, stored
 
 #: A position has LEVELS digits of BITS bits; each refinement reads one more digit.
 BITS, LEVELS = 10, 6
@@ -91,7 +91,7 @@ def placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: i
     """``docs`` with the ``size`` in words and the fixed ``position`` of each document."""
     spot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 64 - BITS * LEVELS)
     return docs.select(
-        F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("source"),
+        F.struct(*map(column, docs.columns)).alias("doc"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"), spot.alias("position"),
     )
 

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickstream.llm import blocks
 from tickstream.llm.tables import column, stored
@@ -334,6 +334,6 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text", count_c
     found = stored(packs.mapInArrow(_found, "block long, kind string, value string"), "entities")
     answers = found.join(assign(found, key), ["kind", "value"])
     replace = lambda left, right: _replace(left, right, key)
-    done = packs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace, rows.schema.add("replaced", IntegerType()))
+    done = packs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace, StructType([*rows.schema, StructField("replaced", IntegerType())]))
     columns = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != count_col]
     return done.select(*columns, F.col("replaced").alias(count_col))

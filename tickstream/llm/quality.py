@@ -19,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickstream.llm import blocks
+from tickstream.llm.tables import with_plain_names
 
 #: At most about this many labelled texts train the classifier.
 SAMPLE = 10_000
@@ -168,15 +170,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def score(docs: DataFrame, model: Classifier, text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the probability, 0 to 1, that each whole text is good; null counts as empty."""
-    out = docs.schema.names
-    kinds = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), f"`{name}` double"])
+    """``docs`` with the probability, 0 to 1, that each whole text is good; null counts as empty.
+
+    An input column named ``name`` is replaced.
+    """
+    docs = docs.drop(name)
+    out, plain = docs.columns, with_plain_names(docs)
+    schema = StructType([*plain.schema, StructField("p", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 p = model.probability(pa.chunked_array([part.column(out.index(text_col))]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(p)], [*out, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(p)], schema.names)
 
-    return docs.mapInArrow(run, kinds)
+    return plain.mapInArrow(run, schema).toDF(*out, name)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import blocks
 from tickstream.llm.membership import member_test
-from tickstream.llm.tables import stored
+from tickstream.llm.tables import column, stored
 from tickstream.operators.graph import components
 from tickstream.session import run_folder
 
@@ -286,4 +286,4 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class of similar texts, the one with the smallest id."""
     found = join_similar(docs, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) != F.col("class_id")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    return docs.join(found.where(F.col(id_col) != F.col("class_id")).select(id_col), id_col, "left_anti").select(*map(column, docs.columns))

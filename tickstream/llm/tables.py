@@ -19,6 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named c0, c1 and so on, since functions over batches take no names with dots."""
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots."""
     return F.col("`" + name.replace("`", "``") + "`")
