@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from jobs import job
 from tickstream.operators import messages as M
 from tickstream.schemas import TOPIC_LOG
 from tickstream.streaming import feeds
@@ -94,6 +95,34 @@ def test_feed_jobs_go_on_in_the_same_folder(spark, tmp_path):
     assert "Topic: stock_news, Message: null" in {r.line for r in lines.collect()}
 
 
+def land_in_files(spark, folder):
+    """Tables with a made-up log that landed as a folder of several files."""
+    post = json.dumps({"subreddit": "stocks", "title": "Gain?"}).encode()
+    rows = price_rows(0, 6) + news_rows(0, ["Gain", None]) + [(None, bytearray(post), "stock_reddit", 0, 0, T0)]
+    rows.append((*price_rows(6, 1)[0][:5], T0 + dt.timedelta(days=150)))
+    tables = {
+        "feed_log": spark.createDataFrame(rows, TOPIC_LOG).repartition(3),
+        "sentiment_lexicon": spark.createDataFrame(LEXICON, "term string, polarity string"),
+        "sentiment_model": spark.createDataFrame(
+            [(t, [1.0]) for t in ("[QUERY]", "[OUTPUT]", "[CLS]", "[UNK]")], "token string, vector array<double>"
+        ),
+    }
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return str(folder)
+
+
+#: Rows that each job makes of the log in several files.
+ROWS = {
+    "forum_sessions": 1,
+}
+
+
+@pytest.mark.parametrize("name", ROWS)
+def test_jobs_stream_a_log_in_several_files(spark, tmp_path, name):
+    assert job(name)(spark, land_in_files(spark, tmp_path)).count() == ROWS[name]
+
+
 def test_failed_batch_is_replayed_once(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / x) for x in ("landing", "table", "ckpt"))
     parts = [price_rows(0, 5), price_rows(5, 5), price_rows(10, 5)]

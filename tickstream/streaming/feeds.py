@@ -23,17 +23,13 @@ from tickstream.operators import messages as M
 from tickstream.schemas import TOPIC_POSTS, TOPIC_PRICES
 from tickstream.session import run_folder
 from tickstream.sinks import tables as T
-from tickstream.sources.landed import read_table
+from tickstream.sources.landed import read_table, table_pattern
 from tickstream.streaming import jobs as S
 
-FEED_LOG_GLOB = "feed_log.parquet"
-
 
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed log as a stream; it is one file, so each batch is dealt over all cores."""
-    return S.feed_log_stream(
-        spark, tables_dir, glob=FEED_LOG_GLOB, partitions=cores(spark)
-    )
+    """The landed log as a stream; its files may be few, so each batch is dealt over all cores."""
+    return S.feed_log_stream(spark, table_pattern(tables_dir, "feed_log"), partitions=cores(spark))
 
 
 def stream_prices(
