@@ -115,6 +115,7 @@ def land_in_files(spark, folder):
 #: Rows that each job makes of the log in several files.
 ROWS = {
     "forum_sessions": 1,
+    "monitor_topics": 10,
 }
 
 
