@@ -116,6 +116,7 @@ def land_in_files(spark, folder):
 ROWS = {
     "forum_sessions": 1,
     "monitor_topics": 10,
+    "latest_price_per_symbol_stream": 3,
 }
 
 
