@@ -117,6 +117,7 @@ ROWS = {
     "forum_sessions": 1,
     "monitor_topics": 10,
     "latest_price_per_symbol_stream": 3,
+    "project_sentiment_doc": 1,
 }
 
 
