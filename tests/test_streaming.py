@@ -118,6 +118,7 @@ ROWS = {
     "monitor_topics": 10,
     "latest_price_per_symbol_stream": 3,
     "project_sentiment_doc": 1,
+    "read_topic_earliest": 10,
 }
 
 

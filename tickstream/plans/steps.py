@@ -25,6 +25,7 @@ from tickstream.plans import quotes as QP
 from tickstream.plans.topics import feed_log
 from tickstream.schemas import FEED_TOPICS
 from tickstream.session import run_folder
+from tickstream.sources.landed import table_pattern
 from tickstream.streaming import jobs as S
 
 
@@ -135,9 +136,7 @@ def read_topic_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every topic of the log as a stream from its oldest offset, keeping the envelope."""
     root = run_folder(spark, "read_topic_earliest")
     table_dir = os.path.join(root, "replay")
-    source = S.feed_log_stream(
-        spark, tables_dir, glob="feed_log.parquet", partitions=cores(spark)
-    )
+    source = S.feed_log_stream(spark, table_pattern(tables_dir, "feed_log"), partitions=cores(spark))
     msgs = S.distinct_stream(source)
     rows = msgs.select(*M.MESSAGE_KEY, "timestamp", M.value_text("value").alias("text"))
 
