@@ -119,6 +119,7 @@ ROWS = {
     "latest_price_per_symbol_stream": 3,
     "project_sentiment_doc": 1,
     "read_topic_earliest": 10,
+    "read_topic_latest": 1,
 }
 
 
