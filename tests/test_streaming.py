@@ -120,6 +120,7 @@ ROWS = {
     "project_sentiment_doc": 1,
     "read_topic_earliest": 10,
     "read_topic_latest": 1,
+    "run_feed_service": 2,
 }
 
 
