@@ -121,6 +121,7 @@ ROWS = {
     "read_topic_earliest": 10,
     "read_topic_latest": 1,
     "run_feed_service": 2,
+    "sliding_price_average": 16,
 }
 
 
