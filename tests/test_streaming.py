@@ -122,6 +122,7 @@ ROWS = {
     "read_topic_latest": 1,
     "run_feed_service": 2,
     "sliding_price_average": 16,
+    "stream_prices": 7,
 }
 
 
