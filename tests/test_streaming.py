@@ -123,6 +123,7 @@ ROWS = {
     "run_feed_service": 2,
     "sliding_price_average": 16,
     "stream_prices": 7,
+    "stream_sentiment": 1,
 }
 
 
