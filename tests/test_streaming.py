@@ -124,6 +124,7 @@ ROWS = {
     "sliding_price_average": 16,
     "stream_prices": 7,
     "stream_sentiment": 1,
+    "stream_sentiment_lexicon": 1,
 }
 
 
