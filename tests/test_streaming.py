@@ -125,6 +125,7 @@ ROWS = {
     "stream_prices": 7,
     "stream_sentiment": 1,
     "stream_sentiment_lexicon": 1,
+    "windowed_message_counts": 5,
 }
 
 
