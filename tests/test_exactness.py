@@ -1,10 +1,13 @@
 """Jobs without a plain SQL statement of their result, checked by brute force or tolerance."""
 
 import math
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir, duckdb_rows, oracle_sql
+from tickstream.operators import alike
 from tickstream.operators import bars as B
 from tickstream.operators import graph as G
 from tickstream.operators import headlines as H
@@ -161,3 +164,28 @@ def test_correlation_of_symbols_that_differ_in_case(spark):
     rows = [(s, f"2024-01-{d:02d}", k * d % 7 / 10) for d in range(1, 29) for s, k in (("ABC", 1), ("abc", 2))]
     got = B.return_correlation(spark.createDataFrame(rows, "symbol string, date string, ret double")).collect()
     assert [(r.symbol_a, r.symbol_b, r.n_dates) for r in got] == [("ABC", "abc", 28)]
+
+
+def test_near_duplicates_of_every_length_match_all_pairs(spark, monkeypatch):
+    # Made-up headlines of 6 to 60 words; small blocks and parts, so that pairs within and across them occur.
+    monkeypatch.setattr(alike, "PART", 25)
+    monkeypatch.setattr(alike, "BLOCK", 7)
+    pick = random.Random(3)
+    words = [f"w{i}" for i in range(70)]
+    heads = set()
+    for n in [*range(6, 22), 30, 45, 60] * 3:
+        told = pick.sample(words, n)
+        heads |= {" ".join(told), " ".join(told).upper()}
+        for _ in range(4):
+            other = pick.sample(told, n - pick.randrange(n // 5 + 1)) + pick.sample(words, pick.randrange(n // 6 + 1))
+            heads.add(" ".join(other))
+    sets = {h: frozenset(h.lower().split()) for h in heads}
+    want = {}
+    for a in sets:
+        for b in sets:
+            shared = len(sets[a] & sets[b])
+            if a < b and min(len(sets[a]), len(sets[b])) >= 6 and shared * 10 >= 8 * (len(sets[a]) + len(sets[b]) - shared):
+                want[a, b] = shared / (len(sets[a]) + len(sets[b]) - shared)
+    found = H.near_duplicates(spark.createDataFrame([(h,) for h in heads], "headline string")).collect()
+    assert len(found) == len(want) > 400
+    assert {(r.headline_a, r.headline_b): r.jaccard for r in found} == pytest.approx(want)

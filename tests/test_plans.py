@@ -9,6 +9,7 @@ from oracle import PLANS_DIR, data_dir
 from tickstream.operators import messages as M
 from tickstream.operators import news as N
 from tickstream.operators import quotes as Q
+from tickstream.plans import headlines as HP
 from tickstream.schemas import NEWS_RESPONSES, QUOTE_RESPONSES, TOPIC_LOG
 from tickstream.streaming import feeds as streams
 
@@ -47,3 +48,12 @@ def test_extraction_is_row_local(spark):
         plan = physical(df)
         assert "Exchange" not in plan, plan
         assert "Python" not in plan, plan
+
+
+def test_similar_long_headlines_stay_where_they_are_compared(spark):
+    """Nearly all long headlines can resemble each other, so their pairs are too many to shuffle."""
+    lines = physical(HP.headline_near_duplicates(spark, data_dir("sf0.001"))).splitlines()
+    compared = next(i for i, line in enumerate(lines) if "FlatMapGroupsInArrow" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    above = [line for i, line in enumerate(lines[:compared]) if all(depth(later) > depth(line) for later in lines[i + 1 : compared + 1])]
+    assert above and not any("Exchange" in line or "Join" in line for line in above)
