@@ -81,6 +81,19 @@ def test_links_equal_brute_force(spark):
         assert total(bag(titles[r.post_id]) & bag(r.headline)) / total(bag(titles[r.post_id]) | bag(r.headline)) == pytest.approx(r.similarity)
 
 
+def test_links_within_a_split_span(spark, monkeypatch):
+    """Posts of one span that are dealt to several tasks each find their headline, the first of equal ones."""
+    monkeypatch.setattr(linking, "PART", 7)
+    monkeypatch.setattr(linking, "BLOCK", 3)
+    # Made-up titles and headlines that all share one word.
+    posts = [(f"p{i}", f"acme item{i % 20}", 100 + i) for i in range(40)]
+    news = [(f"{start} item{i}", 50) for i in range(20) for start in ("acme", "ACME")] + [("other words", 60), ("acme item3 later", 10**6)]
+    found = linking.link_to_earlier(
+        spark.createDataFrame(posts, "post_id string, title string, created long"), spark.createDataFrame(news, "headline string, sent long")
+    ).collect()
+    assert {r.post_id: (r.headline, r.similarity) for r in found} == {f"p{i}": (f"ACME item{i % 20}", pytest.approx(1.0)) for i in range(40)}
+
+
 def test_index_members_come_from_the_month_before(spark):
     """A month without trades passes on the members before it; volume of the month itself counts for nothing."""
     bars = [

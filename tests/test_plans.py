@@ -10,6 +10,7 @@ from tickstream.operators import messages as M
 from tickstream.operators import news as N
 from tickstream.operators import quotes as Q
 from tickstream.plans import headlines as HP
+from tickstream.plans import studies as SP
 from tickstream.schemas import NEWS_RESPONSES, QUOTE_RESPONSES, TOPIC_LOG
 from tickstream.streaming import feeds as streams
 
@@ -57,3 +58,9 @@ def test_similar_long_headlines_stay_where_they_are_compared(spark):
     depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
     above = [line for i, line in enumerate(lines[:compared]) if all(depth(later) > depth(line) for later in lines[i + 1 : compared + 1])]
     assert above and not any("Exchange" in line or "Join" in line for line in above)
+
+
+def test_posts_and_headlines_are_not_joined_word_by_word(spark):
+    """Texts that share a word are compared inside a task; a join would make a row of each such pair."""
+    plan = physical(SP.link_posts_to_news(spark, data_dir("sf0.001")))
+    assert "FlatMapCoGroupsInArrow" in plan and "array_intersect" not in plan
